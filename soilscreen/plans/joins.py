@@ -77,14 +77,14 @@ def skew_split_join(
 ) -> DataFrame:
     """``fact.join(dim, key, how)`` with hot keys of ``fact`` joined map-side.
 
-    ``how`` is ``"left"`` or ``"inner"`` (the fact table is the preserved
-    side).  When the whole dimension is small it is simply broadcast.  When hot
+    ``how`` is ``"left"``, ``"inner"``, ``"left_semi"`` or ``"left_anti"``
+    (the fact table is the preserved side).  When the whole dimension is small it is simply broadcast.  When hot
     keys exist and their dimension rows are few, those rows are broadcast to the
     hot fact rows while the cold rows shuffle; otherwise hot fact rows are
     spread over salted copies of their dimension rows.
     """
-    if how not in ("left", "inner"):
-        raise ValueError("skew_split_join supports how='left' or 'inner'")
+    if how not in ("left", "inner", "left_semi", "left_anti"):
+        raise ValueError("skew_split_join supports left, inner, left_semi and left_anti joins")
     if is_bounded(dim, max_broadcast_rows):
         return fact.join(F.broadcast(dim), key, how)
 
