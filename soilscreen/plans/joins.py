@@ -38,9 +38,31 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     return F.broadcast(df) if is_bounded(df, max_rows) else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
+
+    Large inputs already arrive in many file splits and pass through
+    untouched; a small file with one row group would otherwise leave a
+    CPU-heavy projection (such as text parsing) to a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def _key_list(key: str | list[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def _key_col(key: str | list[str]):
+    keys = _key_list(key)
+    return F.col(keys[0]) if len(keys) == 1 else F.struct(*keys)
+
+
 def find_hot_keys(
     fact: DataFrame,
-    key: str,
+    key: str | list[str],
     hot_rows: int = DEFAULT_HOT_KEY_ROWS,
     fraction: float = DEFAULT_SAMPLE_FRACTION,
     seed: int = 17,
@@ -52,24 +74,29 @@ def find_hot_keys(
     """
     fraction = min(1.0, fraction)
     threshold = max(1, int(hot_rows * fraction))
+    keys = _key_list(key)
+    not_null = None
+    for k in keys:
+        c = F.col(k).isNotNull()
+        not_null = c if not_null is None else not_null & c
     rows = (
-        fact.select(key)
-        .where(F.col(key).isNotNull())
+        fact.select(*keys)
+        .where(not_null)
         .sample(withReplacement=False, fraction=fraction, seed=seed)
-        .groupBy(key)
+        .groupBy(*keys)
         .count()
         .where(F.col("count") >= threshold)
-        .select(key)
+        .select(*keys)
         .limit(MAX_HOT_KEYS)
         .collect()
     )
-    return [r[0] for r in rows]
+    return [r[0] if len(keys) == 1 else tuple(r) for r in rows]
 
 
 def skew_split_join(
     fact: DataFrame,
     dim: DataFrame,
-    key: str,
+    key: str | list[str],
     how: str = "left",
     hot_rows: int = DEFAULT_HOT_KEY_ROWS,
     fraction: float = DEFAULT_SAMPLE_FRACTION,
@@ -92,9 +119,16 @@ def skew_split_join(
     if not hot:
         return fact.join(dim, key, how)
 
-    is_hot = F.col(key).isin(hot)
+    keys = _key_list(key)
+    if len(keys) == 1:
+        is_hot = F.coalesce(F.col(keys[0]).isin(hot), F.lit(False))
+    else:
+        is_hot = F.coalesce(
+            _key_col(keys).isin(*[F.struct(*[F.lit(v).alias(k) for k, v in zip(keys, h)]) for h in hot]),
+            F.lit(False),
+        )
     hot_dim = dim.where(is_hot)
-    cold = fact.where(~is_hot | F.col(key).isNull()).join(dim.where(~is_hot), key, how)
+    cold = fact.where(~is_hot).join(dim.where(~is_hot), key, how)
     hot_fact = fact.where(is_hot)
     if is_bounded(hot_dim, max_broadcast_rows):
         return cold.unionByName(hot_fact.join(F.broadcast(hot_dim), key, how))
@@ -105,5 +139,5 @@ def skew_split_join(
     # The salt is a hash of the row, so a recomputed task assigns the same salts.
     salted_fact = hot_fact.withColumn("_salt", F.pmod(F.xxhash64(*hot_fact.columns), F.lit(salts)).cast("int"))
     salted_dim = hot_dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    hot_joined = salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
+    hot_joined = salted_fact.join(salted_dim, [*keys, "_salt"], how).drop("_salt")
     return cold.unionByName(hot_joined)
