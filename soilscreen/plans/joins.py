@@ -45,6 +45,8 @@ def spread(df: DataFrame) -> DataFrame:
     untouched; a small file with one row group would otherwise leave a
     CPU-heavy projection (such as text parsing) to a single task.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
@@ -114,6 +116,9 @@ def skew_split_join(
         raise ValueError("skew_split_join supports left, inner, left_semi and left_anti joins")
     if is_bounded(dim, max_broadcast_rows):
         return fact.join(F.broadcast(dim), key, how)
+    if fact.isStreaming:
+        # A micro-batch is bounded; its shuffle join needs no sampling pass.
+        return fact.join(dim, key, how)
 
     hot = find_hot_keys(fact, key, hot_rows=hot_rows, fraction=fraction)
     if not hot:
