@@ -21,8 +21,16 @@ def _col(c: Column | str) -> Column:
 
 
 def strip(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space (null stays null)."""
-    return F.btrim(_col(c), F.lit(WHITESPACE))
+    """Remove leading and trailing Unicode white space (null stays null).
+
+    Trimming with an explicit character set is comparatively costly per row,
+    and most values need none, so it runs only when the first or last
+    character is white space (two one-character lookups otherwise).
+    """
+    c = _col(c)
+    ws = F.lit(WHITESPACE)
+    padded = ws.contains(F.substring(c, 1, 1)) | ws.contains(F.right(c, F.lit(1)))
+    return F.when(padded, F.btrim(c, ws)).otherwise(c)
 
 
 def norm_key(c: Column | str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from soilscreen import sqlref
 from soilscreen.functions import nan_to_null, norm_key
 from soilscreen.plans.joins import broadcast_if_bounded
+from soilscreen.session import checkpoint_root
 
 # Rank accuracy of the approximate quantiles: the returned value's rank lies
 # within n / QUANTILE_ACCURACY of the exact rank.
@@ -21,70 +22,77 @@ def _values(results: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def exact_median(values: DataFrame, keys: list[str], accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Exact median per group without gathering any group in one place.
-
-    1. Per group, ``percentile_approx`` gives two values bracketing the middle
-       rank (each within n/accuracy of its target rank).
-    2. Per group, count values below the bracket and inside it.  A group whose
-       bracket misses the middle (never expected) falls back to its full range.
-    3. Only values inside the bracket (about 4n/accuracy of them) are counted
-       per distinct value and walked in order to the middle rank(s).
-    Keys are compared null-safely, so a null unit is its own group.
+def _eq(a: DataFrame, b: DataFrame, keys: list[str]):
+    cond = None
+    for k in keys:
+        c = a[k].eqNullSafe(b[k])
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def _keyed_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Null-safe join on ``keys``; the right side is the small per-group table."""
+    r = right
+    for k in keys:
+        r = r.withColumnRenamed(k, f"_b_{k}")
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_b_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(broadcast_if_bounded(r), cond, "inner").drop(*[f"_b_{k}" for k in keys])
+
+
+def group_summary(values: DataFrame, keys: list[str], accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Per group: n, min, max, mean, the 1-based middle ranks k1/k2 and a bracket lo..hi.
+
+    ``percentile_approx`` places lo and hi within n/accuracy ranks of their
+    targets, which sit 3n/accuracy ranks either side of the middle.
     """
     margin = 3.0 / accuracy
-    n_mid = F.col("n")
-    bounds = values.groupBy(*keys).agg(
+    qs = F.array(F.lit(max(0.0, 0.5 - margin)), F.lit(min(1.0, 0.5 + margin)))
+    agg = values.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
-        F.min("value").alias("vmin"),
-        F.max("value").alias("vmax"),
-        F.percentile_approx("value", F.array(F.lit(max(0.0, 0.5 - margin)), F.lit(min(1.0, 0.5 + margin))), accuracy).alias("pa"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+        F.avg("value").alias("mean"),
+        F.percentile_approx("value", qs, accuracy).alias("pa"),
     )
-    bounds = bounds.select(
+    n = F.col("n")
+    return agg.select(
         *keys,
         "n",
-        "vmin",
-        "vmax",
+        "min",
+        "max",
+        "mean",
         F.col("pa")[0].alias("lo"),
         F.col("pa")[1].alias("hi"),
-        F.floor((n_mid + 1) / 2).cast("long").alias("k1"),
-        (F.floor(n_mid / 2) + 1).cast("long").alias("k2"),
+        F.floor((n + 1) / 2).cast("long").alias("k1"),
+        (F.floor(n / 2) + 1).cast("long").alias("k2"),
     )
 
-    def keyed_join(left: DataFrame, right: DataFrame) -> DataFrame:
-        r = right
-        for k in keys:
-            r = r.withColumnRenamed(k, f"_b_{k}")
-        cond = None
-        for k in keys:
-            c = left[k].eqNullSafe(r[f"_b_{k}"])
-            cond = c if cond is None else cond & c
-        return left.join(broadcast_if_bounded(r), cond, "inner").drop(*[f"_b_{k}" for k in keys])
-
-    v = keyed_join(values, bounds)
-    check = v.groupBy(*keys).agg(
-        F.count(F.when(F.col("value") < F.col("lo"), 1)).alias("below"),
-        F.count(F.when(F.col("value").between(F.col("lo"), F.col("hi")), 1)).alias("inside"),
-    )
-    ok = (F.col("below") < F.col("k1")) & (F.col("below") + F.col("inside") >= F.col("k2"))
-    b2 = keyed_join(bounds, check).select(
-        *keys,
-        "k1",
-        "k2",
-        F.when(ok, F.col("lo")).otherwise(F.col("vmin")).alias("lo"),
-        F.when(ok, F.col("hi")).otherwise(F.col("vmax")).alias("hi"),
-        F.when(ok, F.col("below")).otherwise(F.lit(0)).alias("below"),
-    )
-    inside = (
-        keyed_join(values, b2)
-        .where(F.col("value").between(F.col("lo"), F.col("hi")))
-        .groupBy(*keys, "value", "k1", "k2", "below")
+
+def _bracket_counts(values: DataFrame, bounds: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows below the bracket and above it per group, and counts per distinct value inside it."""
+    v = _keyed_join(values, bounds.select(*keys, "lo", "hi"), keys)
+    place = F.when(F.col("value") < F.col("lo"), "below").when(F.col("value") > F.col("hi"), "above").otherwise("in")
+    return (
+        v.select(*keys, place.alias("place"), F.when(place == "in", F.col("value")).alias("value"))
+        .groupBy(*keys, "place", "value")
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    w = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    walked = inside.withColumn("upto", F.col("below") + F.sum("c").over(w)).withColumn(
-        "from_rank", F.col("upto") - F.col("c") + 1
+
+
+def _walk(counts: DataFrame, bounds: DataFrame, keys: list[str]) -> DataFrame:
+    """Median from per-value counts inside the bracket and the number of rows below it."""
+    below = counts.where(F.col("place") == "below").select(*keys, F.col("c").alias("below"))
+    inside = counts.where(F.col("place") == "in").select(*keys, "value", "c")
+    b = bounds.select(*keys, "k1", "k2")
+    b = b.join(below, _eq(b, below, keys), "left").select(
+        *[b[k] for k in keys], "k1", "k2", F.coalesce("below", F.lit(0)).alias("below")
     )
+    w = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    walked = _keyed_join(inside, b, keys).withColumn("upto", F.col("below") + F.sum("c").over(w))
+    walked = walked.withColumn("from_rank", F.col("upto") - F.col("c") + 1)
     hit1 = (F.col("from_rank") <= F.col("k1")) & (F.col("upto") >= F.col("k1"))
     hit2 = (F.col("from_rank") <= F.col("k2")) & (F.col("upto") >= F.col("k2"))
     return walked.groupBy(*keys).agg(
@@ -92,16 +100,52 @@ def exact_median(values: DataFrame, keys: list[str], accuracy: int = QUANTILE_AC
     )
 
 
-def parameter_statistics(results: DataFrame) -> DataFrame:
+def exact_median(values: DataFrame, keys: list[str], accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Exact median per group; no group is ever gathered in one place.
+
+    Two passes over the values: :func:`group_summary` brackets the middle
+    rank per group, then one aggregate counts the rows below the bracket and
+    the rows per distinct value inside it (about 6n/accuracy values).  That
+    small table is checkpointed, checked (a group whose bracket misses the
+    middle, which the quantile guarantee rules out, is recounted over its
+    full range), and walked in value order to the middle rank(s).
+    """
+    checkpoint_root(values.sparkSession)
+    return _median_from_summary(values, group_summary(values, keys, accuracy).checkpoint(), keys)
+
+
+def _median_from_summary(values: DataFrame, bounds: DataFrame, keys: list[str]) -> DataFrame:
+    """Median per group given the materialised output of :func:`group_summary`."""
+    counts = _bracket_counts(values, bounds, keys).checkpoint()
+    per_group = counts.groupBy(*keys).agg(
+        F.sum(F.when(F.col("place") == "below", F.col("c")).otherwise(0)).alias("below"),
+        F.sum(F.when(F.col("place") == "in", F.col("c")).otherwise(0)).alias("inside"),
+    )
+    check = bounds.join(per_group, _eq(bounds, per_group, keys), "left").select(
+        *[bounds[k] for k in keys],
+        ((F.coalesce("below", F.lit(0)) < F.col("k1"))
+         & (F.coalesce("below", F.lit(0)) + F.coalesce("inside", F.lit(0)) >= F.col("k2"))).alias("ok"),
+    )
+    missed = check.where(~F.col("ok")).select(*keys)
+    if missed.limit(1).count() == 0:
+        return _walk(counts, bounds, keys)
+    # Recount the missed groups over their whole range.
+    wide = _keyed_join(bounds, missed, keys).withColumn("lo", F.col("min")).withColumn("hi", F.col("max"))
+    good = _keyed_join(bounds, check.where("ok").select(*keys), keys)
+    good_counts = _keyed_join(counts, check.where("ok").select(*keys), keys)
+    return _walk(good_counts, good, keys).unionByName(_walk(_bracket_counts(values, wide, keys), wide, keys))
+
+
+def parameter_statistics(results: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Count, minimum, maximum, mean and exact median per (parameter, units)."""
     keys = ["parameter", "units"]
     vals = _values(results, keys)
-    basic = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.min("value").alias("min"), F.max("value").alias("max"), F.avg("value").alias("mean")
+    checkpoint_root(results.sparkSession)
+    summary = group_summary(vals, keys, accuracy).checkpoint()
+    med = _median_from_summary(vals, summary, keys)
+    return summary.join(med, _eq(summary, med, keys), "inner").select(
+        summary["parameter"], summary["units"], "n", "min", "max", "mean", "median"
     )
-    med = exact_median(vals, keys)
-    cond = basic["parameter"].eqNullSafe(med["parameter"]) & basic["units"].eqNullSafe(med["units"])
-    return basic.join(med, cond, "inner").select(basic["parameter"], basic["units"], "n", "min", "max", "mean", "median")
 
 
 def approx_concentration_quantiles(results: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -114,9 +114,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """
     df = spark.read.parquet(table_path(tables_dir, name))
     schema = SCHEMAS.get(name)
-    if schema is None:
-        return df
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    if schema is not None:
+        df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df
 
 
 def read_screening_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
