@@ -238,29 +238,34 @@ def screen_all_land_uses(results: DataFrame, guidelines: DataFrame) -> DataFrame
     """What-if screening of every result under each of the five land uses.
 
     The recorded land use is ignored, so no sample join is needed: results
-    join the broadcast limits on (parameter, soil type) and the pairs are
-    counted per (sample, land use).  Every sample in ``results`` gets five rows.
+    left-join the broadcast limits on (parameter, soil type), one aggregation
+    per sample counts screened pairs and failures for each land use, and the
+    five counts are unpivoted into five rows.  Every sample in ``results``
+    gets five rows, zero where nothing matched; a hot sample is reduced by
+    the partial aggregation before the shuffle.
     """
     uses = [u.lower() for u in LAND_USES]
     lim = broadcast_if_bounded(limit_lookup(guidelines).where(F.col("g_land_use").isin(uses)))
     r = normalised_results(results)
-    pairs = r.join(lim, _key_match(r, lim, ["parameter", "soil_type"]), "inner")
-    counted = pairs.groupBy("sample_id", F.col("g_land_use").alias("land_use")).agg(
-        F.count(F.when(F.col("guideline_max").isNotNull() & F.col("value").isNotNull(), 1)).alias("screened"),
-        F.count(F.when(F.col("value") > F.col("guideline_max"), 1)).alias("fail_count"),
-    )
-    # Every (sample, land use) pair, zero when nothing matched: distinct sample
-    # ids times the five labels (a generator, not a join with the fact table).
-    grid = (
-        results.select("sample_id")
-        .distinct()
-        .withColumn("land_use", F.explode(F.array(*[F.lit(u) for u in uses])))
+    pairs = r.join(lim, _key_match(r, lim, ["parameter", "soil_type"]), "left")
+    screened = F.col("guideline_max").isNotNull() & F.col("value").isNotNull()
+    failed = F.col("value") > F.col("guideline_max")
+    aggs = []
+    for i, u in enumerate(uses):
+        here = F.col("g_land_use") == u
+        aggs.append(F.count(F.when(here & screened, 1)).alias(f"s{i}"))
+        aggs.append(F.count(F.when(here & failed, 1)).alias(f"f{i}"))
+    per_sample = pairs.groupBy("sample_id").agg(*aggs)
+    rows = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(u).alias("land_use"), F.col(f"s{i}").alias("screened"), F.col(f"f{i}").alias("fail_count"))
+                for i, u in enumerate(uses)
+            ]
+        )
     )
-    return grid.join(counted, ["sample_id", "land_use"], "left").select(
-        "sample_id",
-        "land_use",
-        F.coalesce("screened", F.lit(0)).cast("bigint").alias("screened"),
-        F.coalesce("fail_count", F.lit(0)).cast("bigint").alias("fail_count"),
+    return per_sample.select("sample_id", rows.alias("r")).select(
+        "sample_id", "r.land_use", "r.screened", "r.fail_count"
     )
 
 

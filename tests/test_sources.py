@@ -109,3 +109,38 @@ def test_append_validated_is_all_or_nothing(spark, db):
     assert spark.table(table).count() == 1
     assert catalog.append_validated(spark, table, new.where("p is not null"), lambda df: df.where(F.col("p").isNull())) == 1
     assert sorted(tuple(r) for r in spark.table(table).collect()) == [(1, "a"), (2, "b")]
+
+
+def test_create_tables_enforce_declared_types(spark, tmp_path):
+    db = f"ddl_{tmp_path.name.replace('-', '_')}"
+    names = catalog.create_tables(spark, db, str(tmp_path / db))
+    assert names == [f"{db}.guidelines", f"{db}.samples", f"{db}.results"]
+    spark.sql(f"INSERT INTO {db}.samples (sample_id, sample_name) VALUES (1, 'BH1')")
+    assert spark.table(f"{db}.samples").first().sample_type == "regular"
+    with pytest.raises(Exception):
+        spark.sql(f"INSERT INTO {db}.samples (sample_id, sample_name, land_use) VALUES (2, 'BH2', '{'x' * 51}')")
+    assert spark.table(f"{db}.samples").count() == 1
+
+
+def test_load_csv_columns_numbers_new_rows(spark, db, tmp_path):
+    table = f"{db}.guidelines"
+    from soilscreen.sources.tables import GUIDELINES_SCHEMA
+
+    catalog.save_table(spark.createDataFrame([(7, "Lead", "Fine", "Natural Area", "20", "mg/kg", None)], GUIDELINES_SCHEMA), table)
+    csv = tmp_path / "limits.csv"
+    csv.write_text("parameter,soil_type,land_use,guideline_value,units,notes\nZinc,Fine,Agricultural,\"1,200\",mg/kg,\nBoron,Coarse,,2,mg/kg,n\n")
+    cols = ["parameter", "soil_type", "land_use", "guideline_value", "units", "notes"]
+    assert catalog.load_csv_columns(spark, table, str(csv), cols, key="guideline_id") == 2
+    rows = sorted(tuple(r) for r in spark.table(table).collect())
+    assert rows == [
+        (7, "Lead", "Fine", "Natural Area", "20", "mg/kg", None),
+        (8, "Zinc", "Fine", "Agricultural", "1,200", "mg/kg", None),
+        (9, "Boron", "Coarse", None, "2", "mg/kg", "n"),
+    ]
+    bad = tmp_path / "bad.csv"
+    bad.write_text("result_id,sample_id\nx,1\n")
+    results = f"{db}.results"
+    catalog.save_table(spark.createDataFrame([(1, 1)], "result_id long, sample_id long"), results)
+    with pytest.raises(Exception):
+        catalog.load_csv_columns(spark, results, str(bad), ["result_id", "sample_id"])
+    assert spark.table(results).count() == 1
