@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from soilscreen import sqlref
 from soilscreen.functions import nan_to_null, norm_key
 from soilscreen.plans.joins import broadcast_if_bounded
+from soilscreen.plans.lineage import materialize
 from soilscreen.session import checkpoint_root
 
 # Rank accuracy of the approximate quantiles: the returned value's rank lies
@@ -82,67 +83,134 @@ def _bracket_counts(values: DataFrame, bounds: DataFrame, keys: list[str]) -> Da
     )
 
 
-def _walk(counts: DataFrame, bounds: DataFrame, keys: list[str]) -> DataFrame:
-    """Median from per-value counts inside the bracket and the number of rows below it."""
+# Most distinct values one ordered walk may see per group; wider brackets are
+# narrowed first by equal-width histogram passes over the counted values.
+MAX_WALK_VALUES = 1_000_000
+NARROW_BUCKETS = 1024
+
+
+def _keyed_anti(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    r = right.select(*[F.col(k).alias(f"_b_{k}") for k in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_b_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(broadcast_if_bounded(r), cond, "left_anti")
+
+
+def select_rank(
+    inside: DataFrame, meta: DataFrame, keys: list[str], max_values: int = MAX_WALK_VALUES, narrow: bool = True
+) -> DataFrame:
+    """Value at a 1-based rank per group, from distinct values with counts.
+
+    ``inside`` holds ``keys, value, c`` (distinct values in a window and how
+    often each occurs); ``meta`` holds ``keys, below, rank``, where ``below``
+    counts the group's rows under the window.  While a group has more than
+    ``max_values`` distinct values, its window is cut into equal-width buckets
+    (a small histogram per group) and only the bucket holding the rank is
+    kept, so the final ordered walk is bounded for every group.  Each round
+    works on the counted values, not the raw rows, and is written to the
+    shared checkpoint folder.
+    """
+    cur, m = inside, meta
+    for _ in range(64 if narrow else 0):
+        sizes = cur.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n_values"), F.min("value").alias("lo"), F.max("value").alias("hi")
+        )
+        finite = ~F.isnan(F.col("hi") - F.col("lo")) & (F.abs(F.col("hi") - F.col("lo")) < float("inf"))
+        big = sizes.where((F.col("n_values") > max_values) & finite).select(*keys, "lo", "hi")
+        if big.limit(1).count() == 0:
+            break
+        frac = (F.col("value") / 2 - F.col("lo") / 2) / (F.col("hi") / 2 - F.col("lo") / 2)
+        bucket = F.least(F.floor(frac * NARROW_BUCKETS), F.lit(NARROW_BUCKETS - 1)).cast("int")
+        rows = _keyed_join(cur, big, keys).withColumn("bucket", bucket)
+        hist = rows.groupBy(*keys, "bucket").agg(F.sum("c").alias("n"))
+        w = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        hist = _keyed_join(hist.withColumn("upto", F.sum("n").over(w)), m, keys)
+        target = F.col("rank") - F.col("below")
+        chosen = hist.where((F.col("upto") - F.col("n") < target) & (F.col("upto") >= target)).select(
+            *keys, F.col("bucket").alias("chosen"), (F.col("below") + F.col("upto") - F.col("n")).alias("new_below")
+        )
+        narrowed = _keyed_join(rows, chosen, keys).where(F.col("bucket") == F.col("chosen")).select(*keys, "value", "c")
+        cur = materialize(_keyed_anti(cur, big, keys).unionByName(narrowed), "median")
+        moved = _keyed_join(m.select(*keys, "rank"), chosen.select(*keys, F.col("new_below").alias("below")), keys)
+        m = materialize(
+            _keyed_anti(m, big, keys).unionByName(moved.select(*keys, "below", "rank")), "median"
+        )
+    w = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    walked = _keyed_join(cur, m, keys).withColumn("upto", F.col("below") + F.sum("c").over(w))
+    hit = (F.col("upto") - F.col("c") < F.col("rank")) & (F.col("upto") >= F.col("rank"))
+    return walked.where(hit).select(*keys, "value")
+
+
+def _median_from_counts(
+    counts: DataFrame, bounds: DataFrame, keys: list[str], max_values: int, narrow: bool = True
+) -> DataFrame:
+    """Median per group from bracket counts: the mean of the values at ranks k1 and k2."""
     below = counts.where(F.col("place") == "below").select(*keys, F.col("c").alias("below"))
     inside = counts.where(F.col("place") == "in").select(*keys, "value", "c")
     b = bounds.select(*keys, "k1", "k2")
     b = b.join(below, _eq(b, below, keys), "left").select(
         *[b[k] for k in keys], "k1", "k2", F.coalesce("below", F.lit(0)).alias("below")
     )
-    w = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    walked = _keyed_join(inside, b, keys).withColumn("upto", F.col("below") + F.sum("c").over(w))
-    walked = walked.withColumn("from_rank", F.col("upto") - F.col("c") + 1)
-    hit1 = (F.col("from_rank") <= F.col("k1")) & (F.col("upto") >= F.col("k1"))
-    hit2 = (F.col("from_rank") <= F.col("k2")) & (F.col("upto") >= F.col("k2"))
-    return walked.groupBy(*keys).agg(
-        ((F.max(F.when(hit1, F.col("value"))) + F.max(F.when(hit2, F.col("value")))) / 2).alias("median")
-    )
+    v1 = select_rank(inside, b.select(*keys, "below", F.col("k1").alias("rank")), keys, max_values, narrow)
+    v2 = select_rank(inside, b.select(*keys, "below", F.col("k2").alias("rank")), keys, max_values, narrow)
+    # For an odd count both ranks are the same row; the mean of the two is the median.
+    return v1.unionByName(v2).groupBy(*keys).agg(F.avg("value").alias("median"))
 
 
-def exact_median(values: DataFrame, keys: list[str], accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def exact_median(
+    values: DataFrame, keys: list[str], accuracy: int = QUANTILE_ACCURACY, max_values: int = MAX_WALK_VALUES
+) -> DataFrame:
     """Exact median per group; no group is ever gathered in one place.
 
     Two passes over the values: :func:`group_summary` brackets the middle
     rank per group, then one aggregate counts the rows below the bracket and
     the rows per distinct value inside it (about 6n/accuracy values).  That
-    small table is checkpointed, checked (a group whose bracket misses the
+    small table is written to the checkpoint folder, checked (a group whose bracket misses the
     middle, which the quantile guarantee rules out, is recounted over its
-    full range), and walked in value order to the middle rank(s).
+    full range), and the middle ranks are selected by :func:`select_rank`.
     """
     checkpoint_root(values.sparkSession)
-    return _median_from_summary(values, group_summary(values, keys, accuracy).checkpoint(), keys)
+    summary = materialize(group_summary(values, keys, accuracy), "median")
+    return _median_from_summary(values, summary, keys, max_values)
 
 
-def _median_from_summary(values: DataFrame, bounds: DataFrame, keys: list[str]) -> DataFrame:
+def _median_from_summary(values: DataFrame, bounds: DataFrame, keys: list[str], max_values: int) -> DataFrame:
     """Median per group given the materialised output of :func:`group_summary`."""
-    counts = _bracket_counts(values, bounds, keys).checkpoint()
+    counts = materialize(_bracket_counts(values, bounds, keys), "median")
     per_group = counts.groupBy(*keys).agg(
         F.sum(F.when(F.col("place") == "below", F.col("c")).otherwise(0)).alias("below"),
         F.sum(F.when(F.col("place") == "in", F.col("c")).otherwise(0)).alias("inside"),
+        F.count(F.when(F.col("place") == "in", 1)).alias("n_values"),
     )
     check = bounds.join(per_group, _eq(bounds, per_group, keys), "left").select(
         *[bounds[k] for k in keys],
         ((F.coalesce("below", F.lit(0)) < F.col("k1"))
          & (F.coalesce("below", F.lit(0)) + F.coalesce("inside", F.lit(0)) >= F.col("k2"))).alias("ok"),
+        (F.coalesce("n_values", F.lit(0)) > max_values).alias("wide"),
     )
+    # One tiny job decides the plan: any bracket that missed, any too wide to walk.
+    any_missed, any_wide = check.agg(F.max((~F.col("ok")).cast("int")), F.max(F.col("wide").cast("int"))).first()
     missed = check.where(~F.col("ok")).select(*keys)
-    if missed.limit(1).count() == 0:
-        return _walk(counts, bounds, keys)
+    if not any_missed:
+        return _median_from_counts(counts, bounds, keys, max_values, narrow=bool(any_wide))
     # Recount the missed groups over their whole range.
+    ok_keys = check.where("ok").select(*keys)
     wide = _keyed_join(bounds, missed, keys).withColumn("lo", F.col("min")).withColumn("hi", F.col("max"))
-    good = _keyed_join(bounds, check.where("ok").select(*keys), keys)
-    good_counts = _keyed_join(counts, check.where("ok").select(*keys), keys)
-    return _walk(good_counts, good, keys).unionByName(_walk(_bracket_counts(values, wide, keys), wide, keys))
+    good = _median_from_counts(_keyed_join(counts, ok_keys, keys), _keyed_join(bounds, ok_keys, keys), keys, max_values)
+    return good.unionByName(_median_from_counts(_bracket_counts(values, wide, keys), wide, keys, max_values))
 
 
-def parameter_statistics(results: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def parameter_statistics(
+    results: DataFrame, accuracy: int = QUANTILE_ACCURACY, max_walk_values: int = MAX_WALK_VALUES
+) -> DataFrame:
     """Count, minimum, maximum, mean and exact median per (parameter, units)."""
     keys = ["parameter", "units"]
     vals = _values(results, keys)
     checkpoint_root(results.sparkSession)
-    summary = group_summary(vals, keys, accuracy).checkpoint()
-    med = _median_from_summary(vals, summary, keys)
+    summary = materialize(group_summary(vals, keys, accuracy), "median")
+    med = _median_from_summary(vals, summary, keys, max_walk_values)
     return summary.join(med, _eq(summary, med, keys), "inner").select(
         summary["parameter"], summary["units"], "n", "min", "max", "mean", "median"
     )

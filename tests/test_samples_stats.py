@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 from soilscreen.operators import reports, samples as sa, statistics
 from soilscreen.sources.tables import RESULTS_SCHEMA, SAMPLES_SCHEMA
@@ -57,7 +58,8 @@ def _results(spark, rows):
     return spark.createDataFrame(rows, RESULTS_SCHEMA)
 
 
-def test_exact_median_with_hot_group_and_ties(spark):
+@pytest.mark.parametrize("accuracy,max_walk", [(10_000, 1_000_000), (10, 3)], ids=["walk", "narrowed"])
+def test_exact_median_with_hot_group_and_ties(spark, accuracy, max_walk):
     rnd = random.Random(5)
     rows = []
     rid = 0
@@ -68,7 +70,8 @@ def test_exact_median_with_hot_group_and_ties(spark):
             rows.append((rid, 1, p, v, None, "Fine", None if rid % 2 else "mg/kg"))
     rows.append((rid + 1, 1, "Lead", float("nan"), None, "Fine", "mg/kg"))
     rows.append((rid + 2, 1, None, 5.0, None, "Fine", "mg/kg"))
-    got = {(r.parameter, r.units): (r.n, r.median) for r in statistics.parameter_statistics(_results(spark, rows)).collect()}
+    stats = statistics.parameter_statistics(_results(spark, rows), accuracy=accuracy, max_walk_values=max_walk)
+    got = {(r.parameter, r.units): (r.n, r.median) for r in stats.collect()}
     groups = defaultdict(list)
     for r in rows:
         if r[2] is not None and not math.isnan(r[3]):
