@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soilscreen import sqlref
@@ -97,15 +97,21 @@ def check_self_reference(samples: DataFrame) -> DataFrame:
 def validate_results(results: DataFrame, samples: DataFrame) -> DataFrame:
     """Every broken rule of every stored result row, with a reason code."""
     ids = samples.select("sample_id").distinct().withColumn("_known", F.lit(True))
-    key_rows = Window.partitionBy("result_id", "sample_id")
-    r = results.withColumn("_key_rows", F.count(F.lit(1)).over(key_rows))
+    # Keys held by two or more rows: a partial aggregate, joined back with hot
+    # keys handled map-side (a window would put a hot key's rows in one task).
+    repeated = (
+        results.groupBy("result_id", "sample_id")
+        .agg(F.count(F.lit(1)).alias("_key_rows"))
+        .where(F.col("_key_rows") >= 2)
+    )
+    r = skew_split_join(results, repeated, ["result_id", "sample_id"], how="left")
     r = skew_split_join(r, ids, "sample_id", how="left")
     checks = [
         ("parameter_null", F.col("parameter").isNull()),
         ("parameter_too_long", stored_length("parameter") > 255),
         ("soil_type_too_long", stored_length("soil_type") > 50),
         ("units_too_long", stored_length("units") > 50),
-        ("duplicate_key", F.col("_key_rows") >= 2),
+        ("duplicate_key", F.col("_key_rows").isNotNull()),
         ("missing_sample", F.col("_known").isNull() & F.col("sample_id").isNotNull()),
     ]
     reasons = F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in checks]), lambda x: x.isNotNull())

@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side (rows) the library broadcasts without a shuffle.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest side (rows) the library broadcasts without a shuffle: about 50 MB
+# of hash table for the ~100-byte dimension rows joined here.
+DEFAULT_BROADCAST_ROWS = 500_000
 
 # A key is hot when it holds more fact rows than one task should process.
 DEFAULT_HOT_KEY_ROWS = 2_000_000
