@@ -136,7 +136,9 @@ def fails_per_land_use_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pivot_parameter_soil_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pivot = reports.pivot_parameter_soil(_exceedances(spark, tables_dir))
+    results, samples, guidelines = _tables(spark, tables_dir)
+    exc = screening.exceedances(results, samples, guidelines)
+    pivot = reports.pivot_parameter_soil_by_limits(exc, guidelines)
     return _write_read(spark, pivot, "pivot_parameter_soil", sort_by=["parameter"])
 
 
@@ -153,7 +155,8 @@ def report_bundle(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     failures = read_csv(spark, f"{out}/exceedances", exc.schema)
     for key in ["parameter", "sample_name", "soil_type", "land_use"]:
         sink_csv(reports.fail_counts(failures, key), f"{out}/fails_per_{key}", sort_by=[key])
-    sink_csv(reports.pivot_parameter_soil(failures), f"{out}/pivot_parameter_soil", sort_by=["parameter"])
+    pivot = reports.pivot_parameter_soil_by_limits(failures, read_table(spark, tables_dir, "guidelines"))
+    sink_csv(pivot, f"{out}/pivot_parameter_soil", sort_by=["parameter"])
     return failures
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from soilscreen import sqlref
 from soilscreen.functions import norm_key, norm_sample_type, ratio, single_limit
 from soilscreen.operators import screening
+from soilscreen.plans.lineage import materialize
 
 
 def fail_counts(exceedances: DataFrame, key: str) -> DataFrame:
@@ -41,8 +42,9 @@ def fails_per_land_use(exceedances: DataFrame) -> DataFrame:
 def pivot_parameter_soil(exceedances: DataFrame, soil_types: list[str] | None = None) -> DataFrame:
     """Failures as parameters by soil types; empty cells are 0.
 
-    Without ``soil_types`` the columns are the distinct soil types present
-    (a small, bounded set found by Spark's pivot).
+    ``soil_types`` fixes the columns.  Without it Spark's pivot first finds
+    the distinct soil types present, which costs an extra pass over the
+    input; :func:`pivot_parameter_soil_by_limits` avoids that.
     """
     e = exceedances.where(F.col("parameter").isNotNull() & F.col("soil_type").isNotNull())
     grouped = e.groupBy("parameter")
@@ -55,6 +57,31 @@ def pivot_parameter_soil(exceedances: DataFrame, soil_types: list[str] | None =
     )
 
 
+def pivot_parameter_soil_by_limits(exceedances: DataFrame, guidelines: DataFrame) -> DataFrame:
+    """The failure pivot with columns taken from the soil types the limits know.
+
+    A failure matched a limit, so its soil type is one of the limits'
+    normalised soil types: those (a handful, from the small limit table) are
+    the candidate columns.  The pivot is aggregated once and written to the
+    checkpoint folder, and columns with no failure at all are dropped, so the
+    columns are exactly the soil types present.
+    """
+    candidates = sorted(
+        r[0]
+        for r in guidelines.select(norm_key("soil_type").alias("s"))
+        .where(F.col("s").isNotNull())
+        .distinct()
+        .limit(10_000)
+        .collect()
+    )
+    if not candidates:
+        return pivot_parameter_soil(exceedances)
+    pivot = materialize(pivot_parameter_soil(exceedances, candidates), "pivot")
+    totals = pivot.agg(*[F.sum(F.col(f"`{c}`")).alias(c) for c in candidates]).first()
+    present = [c for c in candidates if totals[c]]
+    return pivot.select("parameter", *[F.col(f"`{c}`") for c in present])
+
+
 def exceedance_cube(exceedances: DataFrame) -> DataFrame:
     """Failure counts for every subset of (parameter, soil type, land use) with totals."""
     return exceedances.cube("parameter", "soil_type", "land_use").agg(

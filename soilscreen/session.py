@@ -7,9 +7,14 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime coalescing, skew-join
-# splitting, broadcast conversion from measured sizes), UTC session time, Arrow.
+# splitting), UTC session time, Arrow.  Implicit broadcasts happen only from
+# sizes measured at run time (adaptive execution), never from file-size
+# estimates, which understate compressed Parquet; explicit broadcasts in the
+# library are preceded by a row-count check.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

@@ -116,3 +116,14 @@ def test_extraction_plan_has_no_shuffle(spark):
     cells = spark.createDataFrame([(1, 45, 3, "Zinc", "1\n2", "3", "")], GUIDELINE_CELLS_SCHEMA)
     plan = _plan(extract_guidelines(cells))
     assert "Exchange" not in plan and "Generate" in plan
+
+
+def test_pivot_columns_from_limits_match_data_driven_pivot(tables):
+    results, samples, guidelines = tables
+    e = screening.exceedances(results, samples, guidelines)
+    by_limits = reports.pivot_parameter_soil_by_limits(e, guidelines)
+    plain = reports.pivot_parameter_soil(e)
+    assert by_limits.columns == plain.columns == ["parameter", "coarse", "fine"]
+    assert sorted(tuple(r) for r in by_limits.collect()) == sorted(tuple(r) for r in plain.collect())
+    only_fine = reports.pivot_parameter_soil_by_limits(e.where("soil_type = 'fine'"), guidelines)
+    assert only_fine.columns == ["parameter", "fine"]
