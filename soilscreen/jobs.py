@@ -69,6 +69,10 @@ def exceedances_ph_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return screening.exceedances_ph_range(*_tables(spark, tables_dir))
 
 
+def exceedances_converted_units_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return screening.exceedances_converted_units(*_tables(spark, tables_dir))
+
+
 def nondetect_exceedances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return screening.nondetect_exceedances(*_tables(spark, tables_dir))
 

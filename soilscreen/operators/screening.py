@@ -269,6 +269,62 @@ def screen_all_land_uses(results: DataFrame, guidelines: DataFrame) -> DataFrame
     )
 
 
+# Mass-fraction units and their factor to mg/kg (normalised labels).
+MASS_FRACTION_UNITS = {
+    "mg/kg": 1.0,
+    "µg/g": 1.0,
+    "ug/g": 1.0,
+    "ppm": 1.0,
+    "ug/kg": 0.001,
+    "µg/kg": 0.001,
+    "ppb": 0.001,
+    "g/kg": 1000.0,
+    "mg/g": 1000.0,
+}
+
+
+def unit_factor(units: Column) -> Column:
+    """Factor from a normalised unit label to mg/kg, null when it is not a known mass fraction."""
+    return F.element_at(F.create_map(*[F.lit(x) for kv in MASS_FRACTION_UNITS.items() for x in kv]), units)
+
+
+def exceedances_converted_units(results: DataFrame, samples: DataFrame, guidelines: DataFrame) -> DataFrame:
+    """Screening with each value converted to its limit's units first.
+
+    Equal unit labels need no conversion; two known mass-fraction units
+    (mg/kg, ug/kg, ug/g, ...) convert by their factors; any other pair cannot
+    be compared and is left out (see ``unit_mismatches``), so a value in ug/kg
+    no longer fails a mg/kg limit a thousand times too easily.  Max-only rule;
+    the converted value is returned beside the measured one.
+    """
+    lim = broadcast_if_bounded(limit_lookup(guidelines))
+    r = normalised_results(results)
+
+    def converted(value: Column, result_units: Column, guideline_units: Column) -> Column:
+        factor = F.when(result_units.eqNullSafe(guideline_units), F.lit(1.0)).otherwise(
+            unit_factor(result_units) / unit_factor(guideline_units)
+        )
+        return value * factor
+
+    def fails_converted(left: DataFrame) -> Column:
+        v = converted(left["value"], left["result_units"], lim["guideline_units"])
+        return F.coalesce(v > lim["guideline_max"], F.lit(False))
+
+    r = r.join(lim, _key_match(r, lim, ["parameter", "soil_type"]) & fails_converted(r), "left_semi")
+    rs = attach_samples(r, samples)
+    cond = _key_match(rs, lim, ["parameter", "soil_type", "land_use"]) & fails_converted(rs)
+    out = rs.join(lim, cond, "inner").withColumn(
+        "converted_value", converted(F.col("value"), F.col("result_units"), F.col("guideline_units"))
+    )
+    return out.select(
+        *EXCEEDANCE_COLUMNS[:-1],
+        "result_units",
+        "guideline_units",
+        "converted_value",
+        F.lit(True).alias("exceeds"),
+    )
+
+
 EXCEEDANCES_SQL = f"""
 WITH {sqlref.SCREENING_CTES}
 SELECT sample_id, sample_name, parameter, soil_type, land_use, concentration_value, guideline_value,

@@ -127,3 +127,28 @@ def test_pivot_columns_from_limits_match_data_driven_pivot(tables):
     assert sorted(tuple(r) for r in by_limits.collect()) == sorted(tuple(r) for r in plain.collect())
     only_fine = reports.pivot_parameter_soil_by_limits(e.where("soil_type = 'fine'"), guidelines)
     assert only_fine.columns == ["parameter", "fine"]
+
+
+def test_converted_units_screening(spark):
+    samples = spark.createDataFrame([(1, "BH1", "regular", None, 1.0, "Z", "Natural Area", None)], SAMPLES_SCHEMA)
+    results = spark.createDataFrame(
+        [
+            (1, 1, "Lead", 30_000.0, None, "Fine", "ug/kg"),
+            (2, 1, "Lead", 10_000.0, None, "Fine", "ug/kg"),
+            (3, 1, "Lead", 30.0, None, "Fine", " MG/KG"),
+            (4, 1, "Lead", 30.0, None, "Fine", "µg/g"),
+            (5, 1, "Lead", 30.0, None, "Fine", "%"),
+            (6, 1, "Lead", 30.0, None, "Fine", None),
+            (7, 1, "pH", 9.0, None, "Fine", "pH units"),
+        ],
+        RESULTS_SCHEMA,
+    )
+    guidelines = spark.createDataFrame(
+        [(1, "Lead", "Fine", "Natural Area", "20", "mg/kg", None), (2, "pH", "Fine", "Natural Area", "8.5", "pH units", None)],
+        GUIDELINES_SCHEMA,
+    )
+    got = sorted(
+        (r.concentration_value, r.result_units, r.converted_value)
+        for r in screening.exceedances_converted_units(results, samples, guidelines).collect()
+    )
+    assert got == [(9.0, "ph units", 9.0), (30.0, "mg/kg", 30.0), (30.0, "µg/g", 30.0), (30_000.0, "ug/kg", 30.0)]
