@@ -10,6 +10,7 @@ result's lineage starts at the files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from soilscreen.session import work_path
 
@@ -18,3 +19,28 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = work_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def consecutive_ids(df: DataFrame, id_col: str, first_id: int, order: list[str] | None = None) -> DataFrame:
+    """Number rows ``first_id, first_id + 1, ...`` in ``order`` (or in input order).
+
+    After a range-partitioned sort, ``monotonically_increasing_id`` holds the
+    partition index in its upper bits and the position inside the partition
+    in the lower 33 bits.  The tagged rows are written once (so the tags
+    cannot change if a task is recomputed), the rows per partition are
+    counted (one row per partition comes back to the driver), and each
+    partition's offset is added.  Every step runs in the JVM, in parallel.
+    """
+    spark = df.sparkSession
+    ordered = df.orderBy(*order) if order else df
+    tagged = materialize(ordered.withColumn("_mid", F.monotonically_increasing_id()), "numbering")
+    part = F.shiftright(F.col("_mid"), 33)
+    sizes = sorted((r[0], r[1]) for r in tagged.groupBy(part.alias("p")).count().collect())
+    offsets, total = [], 0
+    for p, n in sizes:
+        offsets.append((p, total))
+        total += n
+    starts = spark.createDataFrame(offsets or [(0, 0)], "_p long, _offset long")
+    pos = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    numbered = tagged.join(F.broadcast(starts), part == F.col("_p"), "inner")
+    return numbered.select((F.lit(first_id) + F.col("_offset") + pos).alias(id_col), *df.columns)

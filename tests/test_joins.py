@@ -51,3 +51,12 @@ def test_multi_column_keys(spark):
 def test_is_bounded(spark):
     df = spark.range(10)
     assert is_bounded(df, 10) and not is_bounded(df, 9)
+
+
+def test_consecutive_ids_follow_the_order(spark):
+    from soilscreen.plans.lineage import consecutive_ids
+
+    df = spark.range(0, 5000, numPartitions=7).selectExpr("id", "(id * 7919) % 5000 AS k").repartition(5)
+    got = sorted(consecutive_ids(df, "n", 100, order=["k"]).collect(), key=lambda r: r.n)
+    assert [r.n for r in got] == list(range(100, 5100))
+    assert [r.k for r in got] == sorted(r.k for r in got)
