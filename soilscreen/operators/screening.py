@@ -94,8 +94,13 @@ def normalised_results(results: DataFrame) -> DataFrame:
     )
 
 
-def attach_samples(results_n: DataFrame, samples: DataFrame, how: str = "left") -> DataFrame:
-    """Add each result's sample attributes; one row per matching samples row."""
+def attach_samples(
+    results_n: DataFrame, samples: DataFrame, how: str = "left", hot_source: DataFrame | None = None
+) -> DataFrame:
+    """Add each result's sample attributes; one row per matching samples row.
+
+    ``hot_source`` (the stored results) is sampled for hot sample ids.
+    """
     dim = samples.select(
         "sample_id",
         "sample_name",
@@ -104,7 +109,7 @@ def attach_samples(results_n: DataFrame, samples: DataFrame, how: str = "left")
         "location",
         "collection_date",
     )
-    return skew_split_join(results_n, dim, "sample_id", how=how)
+    return skew_split_join(results_n, dim, "sample_id", how=how, hot_source=hot_source)
 
 
 def fails(value: Column, gmin: Column, gmax: Column, is_range: Column) -> Column:
@@ -145,7 +150,7 @@ def screen(
             r["value"], lim["guideline_min"], lim["guideline_max"], lim["is_range"]
         )
         r = r.join(lim, pre, "left_semi")
-    rs = attach_samples(r, samples)
+    rs = attach_samples(r, samples, hot_source=results)
     cond = _key_match(rs, lim, ["parameter", "soil_type", "land_use"])
     if failing_only:
         cond = cond & fails(rs["value"], lim["guideline_min"], lim["guideline_max"], lim["is_range"])
@@ -211,7 +216,7 @@ def pass_fail_report(results: DataFrame, samples: DataFrame, guidelines: DataFra
 def unscreened_results(results: DataFrame, samples: DataFrame, guidelines: DataFrame) -> DataFrame:
     """Results matching no limit at all, counted by their normalised keys."""
     lim = broadcast_if_bounded(limit_lookup(guidelines))
-    rs = attach_samples(normalised_results(results), samples)
+    rs = attach_samples(normalised_results(results), samples, hot_source=results)
     cond = _key_match(rs, lim, ["parameter", "soil_type", "land_use"])
     return (
         rs.join(lim, cond, "left_anti")
@@ -311,7 +316,7 @@ def exceedances_converted_units(results: DataFrame, samples: DataFrame, guidelin
         return F.coalesce(v > lim["guideline_max"], F.lit(False))
 
     r = r.join(lim, _key_match(r, lim, ["parameter", "soil_type"]) & fails_converted(r), "left_semi")
-    rs = attach_samples(r, samples)
+    rs = attach_samples(r, samples, hot_source=results)
     cond = _key_match(rs, lim, ["parameter", "soil_type", "land_use"]) & fails_converted(rs)
     out = rs.join(lim, cond, "inner").withColumn(
         "converted_value", converted(F.col("value"), F.col("result_units"), F.col("guideline_units"))

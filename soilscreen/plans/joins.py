@@ -104,9 +104,15 @@ def skew_split_join(
     hot_rows: int = DEFAULT_HOT_KEY_ROWS,
     fraction: float = DEFAULT_SAMPLE_FRACTION,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    hot_source: DataFrame | None = None,
 ) -> DataFrame:
     """``fact.join(dim, key, how)`` with hot keys of ``fact`` joined map-side.
 
+    ``hot_source`` is where hot keys are sampled, by default ``fact``.  Pass
+    the stored table ``fact`` was derived from (by filters and projections)
+    to sample just its key column instead of recomputing ``fact``'s plan; a
+    key hot in ``fact`` is hot there too.
+
     ``how`` is ``"left"``, ``"inner"``, ``"left_semi"`` or ``"left_anti"``
     (the fact table is the preserved side).  When the whole dimension is small it is simply broadcast.  When hot
     keys exist and their dimension rows are few, those rows are broadcast to the
@@ -121,7 +127,7 @@ def skew_split_join(
         # A micro-batch is bounded; its shuffle join needs no sampling pass.
         return fact.join(dim, key, how)
 
-    hot = find_hot_keys(fact, key, hot_rows=hot_rows, fraction=fraction)
+    hot = find_hot_keys(fact if hot_source is None else hot_source, key, hot_rows=hot_rows, fraction=fraction)
     if not hot:
         return fact.join(dim, key, how)
 

@@ -60,3 +60,11 @@ def test_consecutive_ids_follow_the_order(spark):
     got = sorted(consecutive_ids(df, "n", 100, order=["k"]).collect(), key=lambda r: r.n)
     assert [r.n for r in got] == list(range(100, 5100))
     assert [r.k for r in got] == sorted(r.k for r in got)
+
+
+def test_hot_keys_sampled_from_source_table(spark, fact):
+    dim = _dim(spark, 1)
+    pruned = fact.where("fid % 2 = 0")
+    got = skew_split_join(pruned, dim, "k", "left", hot_rows=50, fraction=1.0, max_broadcast_rows=5, hot_source=fact)
+    want = pruned.join(dim, "k", "left")
+    assert_same_rows([tuple(r) for r in got.select(*want.columns).collect()], [tuple(r) for r in want.collect()])
