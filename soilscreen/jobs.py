@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from soilscreen.operators import guidelines as gl
 from soilscreen.operators import quality, reports, samples as sa, screening, severity, statistics
+from soilscreen.plans.lineage import materialize
 from soilscreen.session import checkpoint_root, work_path
 from soilscreen.sources import catalog, uploads as up
 from soilscreen.sources.csv import read_csv, scan_csv, sink_csv
@@ -356,7 +357,9 @@ def load_results_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = f"{db}.results"
     catalog.save_table(read_table(spark, tables_dir, "results"), table)
     staging = f"{db}.accepted_uploads"
-    catalog.save_table(up.accepted_deliveries(_parsed_uploads(spark, tables_dir)), staging)
+    # Parsed once and written: the verdict per delivery and the rows both read it.
+    parsed = materialize(_parsed_uploads(spark, tables_dir), "parsed_uploads")
+    catalog.save_table(up.accepted_deliveries(parsed), staging)
     accepted = spark.table(staging)
     catalog.append_validated(spark, table, accepted.select(*RESULTS_SCHEMA.fieldNames()), lambda df: df.limit(0))
     return accepted
@@ -367,7 +370,7 @@ def upsert_results_from_uploads(spark: SparkSession, table: str, uploads: DataFr
 
     Idempotent: merging the same uploads again leaves the table unchanged.
     """
-    parsed = up.parse_uploads(uploads)
+    parsed = materialize(up.parse_uploads(uploads), "parsed_uploads")
     catalog.save_table(up.upload_rejections(parsed), quarantine_table, mode="append")
     merged = up.merge_results(spark.table(table), up.good_lines(parsed))
     catalog.replace_table(spark, table, merged)
