@@ -365,6 +365,21 @@ FROM rs LEFT JOIN lim ON rs.parameter IS NOT DISTINCT FROM lim.gp
                      AND rs.land_use IS NOT DISTINCT FROM lim.gl
 """
 
+def _unit_factor_sql(u: str) -> str:
+    cases = " ".join(f"WHEN '{k}' THEN {v}" for k, v in MASS_FRACTION_UNITS.items())
+    return f"(CASE {u} {cases} END)"
+
+
+EXCEEDANCES_CONVERTED_UNITS_SQL = f"""
+WITH {sqlref.SCREENING_CTES},
+c AS (SELECT *, v * CASE WHEN ru IS NOT DISTINCT FROM gu THEN 1.0
+                         ELSE {_unit_factor_sql('ru')} / {_unit_factor_sql('gu')} END AS converted_value
+      FROM pairs)
+SELECT sample_id, sample_name, parameter, soil_type, land_use, concentration_value, guideline_value,
+       ru AS result_units, gu AS guideline_units, converted_value, true AS exceeds
+FROM c WHERE converted_value > gmax
+"""
+
 GUIDELINE_LIMITS_SQL = f"""
 SELECT guideline_id, {sqlref.norm('parameter')} AS parameter, {sqlref.norm('soil_type')} AS soil_type,
        {sqlref.norm('land_use')} AS land_use,
