@@ -67,39 +67,52 @@ def exceedances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def exceedances_ph_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures under the pH range rule: pH fails below its minimum or above its maximum, other parameters above
+    their maximum.
+    """
     return screening.exceedances_ph_range(*_tables(spark, tables_dir))
 
 
 def exceedances_converted_units_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures after converting each value to its limit's units; unconvertible unit pairs are not screened."""
     return screening.exceedances_converted_units(*_tables(spark, tables_dir))
 
 
 def nondetect_exceedances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures without non-detects: a value below its detection limit never fails."""
     return screening.nondetect_exceedances(*_tables(spark, tables_dir))
 
 
 def pass_fail_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every screened result with a status (fail, pass, no_value, no_limit), not only the failures."""
     return _pass_fail(spark, tables_dir)
 
 
 def unscreened_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Results that match no limit at all, counted by parameter, soil type and land use, to show coverage gaps."""
     return screening.unscreened_results(*_tables(spark, tables_dir))
 
 
 def unit_mismatches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matched result-limit pairs whose units differ, counted per unit pair, so unit errors surface before they
+    flip verdicts.
+    """
     return screening.unit_mismatches(*_tables(spark, tables_dir))
 
 
 def screen_all_land_uses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What-if screening: screened pairs and failures per sample under each of the five land uses."""
     results, _, guidelines = _tables(spark, tables_dir)
     return screening.screen_all_land_uses(results, guidelines)
 
 
 def guideline_limits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The limits as a lookup table: normalised keys with numeric minimum and maximum."""
     return screening.guideline_limits(read_table(spark, tables_dir, "guidelines"))
 
 
 def limit_parse_failures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Limits whose text gives no usable bound, which screening would otherwise skip silently."""
     return screening.limit_parse_failures(read_table(spark, tables_dir, "guidelines"))
 
 
@@ -112,10 +125,12 @@ def exceedance_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def exceedance_table_range_aware_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures of the pH range screening graded against both bounds of their limit."""
     return severity.exceedance_table_range_aware(screening.exceedances_ph_range(*_tables(spark, tables_dir)))
 
 
 def exceedance_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per failing parameter: number of failures, largest and mean ratio of value to limit."""
     return severity.exceedance_summary(_exceedances(spark, tables_dir))
 
 
@@ -125,22 +140,27 @@ def _count_report(spark: SparkSession, tables_dir: str, key: str) -> DataFrame:
 
 
 def fails_per_parameter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures per parameter, written as CSV sorted by parameter."""
     return _count_report(spark, tables_dir, "parameter")
 
 
 def fails_per_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures per sample name, written as CSV sorted by name."""
     return _count_report(spark, tables_dir, "sample_name")
 
 
 def fails_per_soil_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures per soil type, written as CSV sorted by soil type."""
     return _count_report(spark, tables_dir, "soil_type")
 
 
 def fails_per_land_use_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures per land use, written as CSV sorted by land use."""
     return _count_report(spark, tables_dir, "land_use")
 
 
 def pivot_parameter_soil_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures as parameters by soil types (zeros filled), written as CSV sorted by parameter."""
     results, samples, guidelines = _tables(spark, tables_dir)
     exc = screening.exceedances(results, samples, guidelines)
     pivot = reports.pivot_parameter_soil_by_limits(exc, guidelines)
@@ -166,46 +186,57 @@ def report_bundle(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 
 def report_bundle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reporting entry point: screen once, write failures and five count reports, return the failures."""
     return report_bundle(spark, tables_dir)
 
 
 def exceedance_cube_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failure counts for every subset of parameter, soil type and land use, with subtotals and the grand total."""
     return reports.exceedance_cube(_exceedances(spark, tables_dir))
 
 
 def exceedance_rate_by_parameter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per parameter: screenable results, failures and the failure share."""
     return reports.exceedance_rate_by_parameter(_pass_fail(spark, tables_dir))
 
 
 def sample_pass_fail_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sample verdict for reporting: fail, pass or unscreened."""
     return reports.sample_pass_fail(_pass_fail(spark, tables_dir))
 
 
 def sample_exceedance_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per failing sample: failures, distinct failing parameters and the worst ratio."""
     return reports.sample_exceedance_profile(_exceedances(spark, tables_dir))
 
 
 def location_risk_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sampling locations ranked by failure count, with failing samples and the worst ratio."""
     return reports.location_risk_summary(_screened(spark, tables_dir))
 
 
 def monthly_exceedance_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures per parameter and collection month, with the change from the month before."""
     return reports.monthly_exceedance_trend(_screened(spark, tables_dir))
 
 
 def first_exceedance_per_location_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When and in which sample each parameter first failed at each location."""
     return reports.first_exceedance_per_location(_screened(spark, tables_dir))
 
 
 def exceedances_by_sample_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures split by sample type, so failing duplicates and blanks show next to regular samples."""
     return reports.exceedances_by_sample_type(_screened(spark, tables_dir))
 
 
 def top_exceedances_per_parameter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten worst failures of each parameter by ratio to the limit, ties kept."""
     return reports.top_exceedances_per_parameter(_exceedances(spark, tables_dir))
 
 
 def approx_distinct_failing_samples_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct failing samples per parameter (about 1% error)."""
     return reports.approx_distinct_failing_samples(_exceedances(spark, tables_dir))
 
 
@@ -219,18 +250,22 @@ def extract_guidelines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_guidelines_keep_positions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Limit extraction where a placeholder keeps its land use empty instead of shifting later values."""
     return gl.extract_guidelines(read_table(spark, tables_dir, "guideline_cells"), keep_positions=True)
 
 
 def extraction_review_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each extracted table row classified, with the limits it yields and the values it loses."""
     return gl.extraction_review(read_table(spark, tables_dir, "guideline_cells"))
 
 
 def guideline_key_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookup keys held by several limit rows (which multiply screening rows), flagged when values disagree."""
     return gl.guideline_key_duplicates(read_table(spark, tables_dir, "guidelines"))
 
 
 def guideline_grid_wide_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Limits pivoted back into the published grid: one row per parameter and soil type, a column per land use."""
     return gl.guideline_grid_wide(read_table(spark, tables_dir, "guidelines"))
 
 
@@ -250,6 +285,7 @@ def load_guidelines(spark: SparkSession, table: str, cells: DataFrame) -> int:
 
 
 def load_guidelines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Limits extracted from the cells appended to a copy of the stored limits with new ids, all or nothing."""
     db = _fresh_database(spark, "limits")
     table = f"{db}.guidelines"
     catalog.save_table(read_table(spark, tables_dir, "guidelines"), table)
@@ -266,23 +302,28 @@ def _table_dict(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def check_not_null_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows breaking a not-null rule of the table definitions."""
     return quality.check_not_null(_table_dict(spark, tables_dir))
 
 
 def check_length_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored texts longer than their declared maximum length."""
     return quality.check_length(_table_dict(spark, tables_dir))
 
 
 def check_primary_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Primary-key values held by several rows or with a null part, per table."""
     return quality.check_primary_key(_table_dict(spark, tables_dir))
 
 
 def check_foreign_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Results whose sample does not exist."""
     results, samples, _ = _tables(spark, tables_dir)
     return quality.check_foreign_key(results, samples)
 
 
 def check_self_reference_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Samples whose original sample does not exist."""
     return quality.check_self_reference(read_table(spark, tables_dir, "samples"))
 
 
@@ -295,6 +336,7 @@ def validate_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def samples_without_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Samples with no lab result at all, as a completeness check."""
     results, samples, _ = _tables(spark, tables_dir)
     return quality.samples_without_results(samples, results)
 
@@ -307,6 +349,7 @@ def results_dedupe_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parameter_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw spellings per normalised parameter name in results and limits, with row counts."""
     results, _, guidelines = _tables(spark, tables_dir)
     return quality.parameter_name_variants(results, guidelines)
 
@@ -315,24 +358,29 @@ def parameter_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def sample_duplicate_roots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Duplicate chains resolved to the field sample they copy; broken and circular chains flagged."""
     return sa.sample_duplicate_roots(read_table(spark, tables_dir, "samples"))
 
 
 def duplicate_rpd_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Field-duplicate precision: relative percent difference between duplicate and original results."""
     results, samples, _ = _tables(spark, tables_dir)
     return sa.duplicate_rpd(samples, results)
 
 
 def blank_contamination_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Field, trip and equipment blank results above their detection limit."""
     results, samples, _ = _tables(spark, tables_dir)
     return sa.blank_contamination(samples, results)
 
 
 def parameter_statistics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, minimum, maximum, mean and exact median of measured values per parameter and unit."""
     return statistics.parameter_statistics(read_table(spark, tables_dir, "results"))
 
 
 def approx_concentration_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile per parameter in one pass."""
     return statistics.approx_concentration_quantiles(read_table(spark, tables_dir, "results"))
 
 
@@ -344,10 +392,12 @@ def _parsed_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upload_rejections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine report: upload lines that cannot be loaded, with the reason."""
     return up.upload_rejections(_parsed_uploads(spark, tables_dir))
 
 
 def upload_file_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per lab delivery: data lines, bad lines, whether it loads, and which copy of its file it is."""
     return up.delivery_summary(_parsed_uploads(spark, tables_dir))
 
 
@@ -377,6 +427,7 @@ def upsert_results_from_uploads(spark: SparkSession, table: str, uploads: DataFr
 
 
 def upsert_results_from_uploads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A copy of the results table after merging good upload lines: the latest delivered line per key wins."""
     db = _fresh_database(spark, "merge")
     table = f"{db}.results"
     catalog.save_table(read_table(spark, tables_dir, "results"), table)
@@ -385,6 +436,7 @@ def upsert_results_from_uploads_job(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def redelivered_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Result keys delivered more than once, with value spread and arrival span."""
     good = up.good_lines(_parsed_uploads(spark, tables_dir))
     return up.redelivered_results(good, read_table(spark, tables_dir, "results"))
 
@@ -465,6 +517,7 @@ def _stream_of(spark: SparkSession, tables_dir: str, name: str, schema, files_pe
 
 
 def streaming_exceedances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The results table screened as a stream into an exactly-once sink, read back when the stream is done."""
     checkpoint_root(spark)
     out, cp = work_path(spark, "stream_exceedances"), work_path(spark, "stream_exceedances_cp")
     _, samples, guidelines = _tables(spark, tables_dir)
@@ -473,6 +526,7 @@ def streaming_exceedances_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def streaming_fail_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running failure counts per parameter kept in streaming state, newest counts read back."""
     out, cp = work_path(spark, "stream_counts"), work_path(spark, "stream_counts_cp")
     _, samples, guidelines = _tables(spark, tables_dir)
     streams.fail_counts_stream(_stream_of(spark, tables_dir, "results", RESULTS_SCHEMA), samples, guidelines, out, cp)
@@ -480,6 +534,7 @@ def streaming_fail_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def streaming_upload_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upload lines ingested as a stream: good lines to a results sink, bad lines to quarantine."""
     good, bad = work_path(spark, "ingest_results"), work_path(spark, "ingest_quarantine")
     cp = work_path(spark, "ingest_cp")
     streams.upload_ingest_stream(_stream_of(spark, tables_dir, "result_uploads", RESULT_UPLOADS_SCHEMA), good, bad, cp)
@@ -487,6 +542,7 @@ def streaming_upload_ingest_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def daily_upload_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily upload volume in event-time windows over a stream that includes late files."""
     out, cp = work_path(spark, "daily_volume"), work_path(spark, "daily_volume_cp")
     streams.daily_volume_stream(_stream_of(spark, tables_dir, "result_uploads", RESULT_UPLOADS_SCHEMA), out, cp)
     return streams.daily_totals(spark, out)
