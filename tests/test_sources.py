@@ -22,6 +22,9 @@ ODD_ROWS = [
     (4, 'a,"b"\nc', -0.0, True),
     (5, "tab\tx µg/g γ", None, False),
     (6, "—", -1e-300, True),
+    (7, "a\rb", 1.0, False),
+    (8, "line\r\n", 2.0, True),
+    (9, "\ttabbed\t", 3.0, None),
 ]
 
 
