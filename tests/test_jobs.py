@@ -45,3 +45,14 @@ def test_load_results_csv_appends_accepted_rows(spark, small_dir):
     db = [d.name for d in spark.catalog.listDatabases() if d.name.startswith("soilscreen_load_")][-1]
     stored = spark.table(f"{db}.results").count()
     assert stored == read_table(spark, small_dir, "results").count() + loaded.count()
+
+
+def test_command_line_runs_a_job(spark, small_dir, tmp_path, capsys):
+    from soilscreen.__main__ import available_jobs, main
+
+    assert "exceedances" in available_jobs() and "daily_upload_volume" in available_jobs()
+    main(["--list"])
+    assert "exceedances" in capsys.readouterr().out
+    out = tmp_path / "exc"
+    main(["exceedances", small_dir, str(out)])
+    assert spark.read.parquet(str(out)).count() == jobs.exceedances_job(spark, small_dir).count()

@@ -152,3 +152,17 @@ def test_converted_units_screening(spark):
         for r in screening.exceedances_converted_units(results, samples, guidelines).collect()
     )
     assert got == [(9.0, "ph units", 9.0), (30.0, "mg/kg", 30.0), (30.0, "µg/g", 30.0), (30_000.0, "ug/kg", 30.0)]
+
+
+def test_scans_read_only_needed_columns_and_push_filters(spark, small_dir):
+    from soilscreen.operators import quality, samples as sa
+    from soilscreen.sources.tables import read_screening_tables
+
+    results, samples, guidelines = read_screening_tables(spark, small_dir)
+    plan = _plan(screening.exceedances(results, samples, guidelines))
+    results_scan = [line for line in plan.split("\\n") if "results.parquet" in line][0]
+    assert "ReadSchema: struct<sample_id:bigint,parameter:string,concentration_value:double,soil_type:string>" in results_scan
+    fk = _plan(quality.check_foreign_key(results, samples))
+    assert "PushedFilters: [IsNotNull(sample_id)]" in fk
+    blank = _plan(sa.blank_contamination(samples, results))
+    assert "IsNotNull(concentration_value)" in blank or "isnotnull(concentration_value" in blank
