@@ -56,3 +56,16 @@ def test_command_line_runs_a_job(spark, small_dir, tmp_path, capsys):
     out = tmp_path / "exc"
     main(["exceedances", small_dir, str(out)])
     assert spark.read.parquet(str(out)).count() == jobs.exceedances_job(spark, small_dir).count()
+
+
+def test_time_based_jobs_do_not_depend_on_session_time_zone(spark, small_dir):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    picked = [jobs.daily_upload_volume_job, jobs.monthly_exceedance_trend_job, jobs.upload_file_summary_job]
+    try:
+        outcomes = []
+        for tz in ["UTC", "America/New_York"]:
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            outcomes.append([sorted((tuple(r) for r in job(spark, small_dir).collect()), key=repr) for job in picked])
+        assert outcomes[0] == outcomes[1]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
