@@ -98,7 +98,7 @@ def validate_results(results: DataFrame, samples: DataFrame) -> DataFrame:
     """Every broken rule of every stored result row, with a reason code."""
     ids = samples.select("sample_id").distinct().withColumn("_known", F.lit(True))
     # Keys held by two or more rows: a partial aggregate, joined back with hot
-    # keys handled map-side (a window would put a hot key's rows in one task).
+    # keys salted over many tasks (a window would put a hot key's rows in one task).
     repeated = (
         results.groupBy("result_id", "sample_id")
         .agg(F.count(F.lit(1)).alias("_key_rows"))

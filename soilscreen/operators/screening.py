@@ -11,7 +11,7 @@ Plan shape at scale: results are first semi-joined to the broadcast limits on
 (parameter, soil type) with the failure test, so only rows that can fail under
 some land use travel through the shuffle join with ``samples``; hot
 ``sample_id`` values (a monitoring composite holds a tenth of all rows) are
-joined map-side.  No Python code runs in the plan.
+salted over many tasks.  No Python code runs in the plan.
 """
 
 from __future__ import annotations

@@ -3,16 +3,18 @@
 * :func:`broadcast_if_bounded` broadcasts a side only after checking, with a
   bounded ``limit(n + 1).count()``, that it holds at most ``max_rows`` rows;
   beyond that the join is left to a shuffle (and to adaptive execution).
-* :func:`skew_split_join` joins a large fact table to a dimension on one key
+* :func:`skew_split_join` joins a large fact table to a dimension on a key
   when a few key values may hold a large share of the fact rows (sample 1, a
   long-running monitoring composite, holds a tenth of all results).  Hot keys
-  are found from a Bernoulli sample of the key column; fact rows with a hot key
-  are joined map-side to a broadcast of the dimension rows of just those keys,
-  the rest with an ordinary shuffle join.  No row is dropped or capped.
+  are found from a Bernoulli sample of the key column; their fact rows are
+  salted over many tasks and their dimension rows repeated per salt, in one
+  pass over the fact table.  No row is dropped or capped.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,6 +77,17 @@ def find_hot_keys(
     The threshold is absolute (rows per task), so the check needs no total
     count.  At most :data:`MAX_HOT_KEYS` values come back to the driver.
     """
+    return [k for k, _ in hot_key_estimates(fact, key, hot_rows, fraction, seed)]
+
+
+def hot_key_estimates(
+    fact: DataFrame,
+    key: str | list[str],
+    hot_rows: int = DEFAULT_HOT_KEY_ROWS,
+    fraction: float = DEFAULT_SAMPLE_FRACTION,
+    seed: int = 17,
+) -> list[tuple]:
+    """(key value, estimated rows) of the hot keys, from a Bernoulli sample of the key column."""
     fraction = min(1.0, fraction)
     threshold = max(1, int(hot_rows * fraction))
     keys = _key_list(key)
@@ -89,11 +102,14 @@ def find_hot_keys(
         .groupBy(*keys)
         .count()
         .where(F.col("count") >= threshold)
-        .select(*keys)
         .limit(MAX_HOT_KEYS)
         .collect()
     )
-    return [r[0] if len(keys) == 1 else tuple(r) for r in rows]
+    return [(r[0] if len(keys) == 1 else tuple(r[: len(keys)]), r["count"] / fraction) for r in rows]
+
+
+# Most salt values given to one hot key.
+MAX_SALTS = 4096
 
 
 def skew_split_join(
@@ -106,18 +122,18 @@ def skew_split_join(
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     hot_source: DataFrame | None = None,
 ) -> DataFrame:
-    """``fact.join(dim, key, how)`` with hot keys of ``fact`` joined map-side.
-
-    ``hot_source`` is where hot keys are sampled, by default ``fact``.  Pass
-    the stored table ``fact`` was derived from (by filters and projections)
-    to sample just its key column instead of recomputing ``fact``'s plan; a
-    key hot in ``fact`` is hot there too.
+    """``fact.join(dim, key, how)`` that stays balanced when a few keys hold many fact rows.
 
     ``how`` is ``"left"``, ``"inner"``, ``"left_semi"`` or ``"left_anti"``
-    (the fact table is the preserved side).  When the whole dimension is small it is simply broadcast.  When hot
-    keys exist and their dimension rows are few, those rows are broadcast to the
-    hot fact rows while the cold rows shuffle; otherwise hot fact rows are
-    spread over salted copies of their dimension rows.
+    (the fact table is the preserved side).  A dimension proven small is
+    simply broadcast.  Otherwise hot keys are estimated from a sample of
+    ``hot_source`` (by default ``fact``; pass the stored table ``fact`` was
+    derived from to sample just its key column), and the join runs once, in
+    one pass over ``fact``, on (key, salt): a fact row of a hot key gets a
+    salt from a hash of the row, spread over enough salt values that each
+    holds about ``hot_rows`` rows, and the dimension rows of hot keys are
+    repeated once per salt value.  Other rows keep salt 0.  No row is dropped
+    or capped.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError("skew_split_join supports left, inner, left_semi and left_anti joins")
@@ -127,29 +143,20 @@ def skew_split_join(
         # A micro-batch is bounded; its shuffle join needs no sampling pass.
         return fact.join(dim, key, how)
 
-    hot = find_hot_keys(fact if hot_source is None else hot_source, key, hot_rows=hot_rows, fraction=fraction)
+    keys = _key_list(key)
+    hot = hot_key_estimates(fact if hot_source is None else hot_source, key, hot_rows=hot_rows, fraction=fraction)
     if not hot:
         return fact.join(dim, key, how)
 
-    keys = _key_list(key)
+    salts = min(MAX_SALTS, max(2, math.ceil(max(est for _, est in hot) / hot_rows)))
     if len(keys) == 1:
-        is_hot = F.coalesce(F.col(keys[0]).isin(hot), F.lit(False))
+        is_hot = F.coalesce(F.col(keys[0]).isin([k for k, _ in hot]), F.lit(False))
     else:
-        is_hot = F.coalesce(
-            _key_col(keys).isin(*[F.struct(*[F.lit(v).alias(k) for k, v in zip(keys, h)]) for h in hot]),
-            F.lit(False),
-        )
-    hot_dim = dim.where(is_hot)
-    cold = fact.where(~is_hot).join(dim.where(~is_hot), key, how)
-    hot_fact = fact.where(is_hot)
-    if is_bounded(hot_dim, max_broadcast_rows):
-        return cold.unionByName(hot_fact.join(F.broadcast(hot_dim), key, how))
-
-    # Many dimension rows per hot key: salt the fact side and replicate the
-    # dimension rows once per salt value, so each hot key spreads over tasks.
-    salts = 64
+        literals = [F.struct(*[F.lit(v).alias(k) for k, v in zip(keys, h)]) for h, _ in hot]
+        is_hot = F.coalesce(_key_col(keys).isin(*literals), F.lit(False))
     # The salt is a hash of the row, so a recomputed task assigns the same salts.
-    salted_fact = hot_fact.withColumn("_salt", F.pmod(F.xxhash64(*hot_fact.columns), F.lit(salts)).cast("int"))
-    salted_dim = hot_dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    hot_joined = salted_fact.join(salted_dim, [*keys, "_salt"], how).drop("_salt")
-    return cold.unionByName(hot_joined)
+    row_hash = F.xxhash64(*fact.columns)
+    salted_fact = fact.withColumn("_salt", F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int"))
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_dim = dim.withColumn("_salt", F.explode(copies))
+    return salted_fact.join(salted_dim, [*keys, "_salt"], how).drop("_salt")

@@ -25,7 +25,7 @@ def _dim(spark, copies_of_hot: int):
 @pytest.mark.parametrize(
     "copies,max_rows",
     [(1, 1000), (1, 5), (8, 5)],
-    ids=["broadcast-all", "broadcast-hot", "salted-hot"],
+    ids=["broadcast-all", "salted-hot", "salted-hot-many-dimension-rows"],
 )
 def test_skew_split_join_equals_plain_join(spark, fact, how, copies, max_rows):
     dim = _dim(spark, copies)
