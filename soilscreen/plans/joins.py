@@ -109,7 +109,7 @@ def hot_key_estimates(
 
 
 # Most salt values given to one hot key.
-MAX_SALTS = 4096
+MAX_SALTS = 65_536
 
 
 def skew_split_join(
