@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from soilscreen import sqlref
 from soilscreen.functions import norm_key, norm_sample_type, ratio, single_limit
 from soilscreen.operators import screening
-from soilscreen.plans.lineage import materialize
+from soilscreen.plans.lineage import descending_rank, materialize
 
 
 def fail_counts(exceedances: DataFrame, key: str) -> DataFrame:
@@ -128,10 +128,10 @@ def sample_exceedance_profile(exceedances: DataFrame) -> DataFrame:
 
 
 def location_risk_summary(exceedances_with_location: DataFrame) -> DataFrame:
-    """Rank sampling locations by failure count.
+    """Rank sampling locations by failure count (1 + locations with more failures).
 
-    The rank is a window over the per-location aggregate (one row per
-    location, a small set), never over the exceedance rows themselves.
+    The rank is computed without gathering the locations in one partition
+    (:func:`soilscreen.plans.lineage.descending_rank`).
     """
     agg = (
         exceedances_with_location.withColumn("location", norm_key("location"))
@@ -143,7 +143,8 @@ def location_risk_summary(exceedances_with_location: DataFrame) -> DataFrame:
             F.max(_unrounded_ratio()).alias("max_exceedance_ratio"),
         )
     )
-    return agg.withColumn("rank", F.rank().over(Window.orderBy(F.desc("fail_count"))).cast("int"))
+    ranked = descending_rank(agg, "fail_count", "rank")
+    return ranked.select("location", "failing_samples", "fail_count", "max_exceedance_ratio", "rank")
 
 
 def monthly_exceedance_trend(exceedances_with_date: DataFrame) -> DataFrame:

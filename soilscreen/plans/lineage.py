@@ -9,7 +9,7 @@ result's lineage starts at the files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from soilscreen.session import work_path
@@ -44,3 +44,32 @@ def consecutive_ids(df: DataFrame, id_col: str, first_id: int, order: list[str]
     pos = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     numbered = tagged.join(F.broadcast(starts), part == F.col("_p"), "inner")
     return numbered.select((F.lit(first_id) + F.col("_offset") + pos).alias(id_col), *df.columns)
+
+
+def descending_rank(df: DataFrame, value: str, rank_col: str = "rank") -> DataFrame:
+    """Add ``rank_col`` = 1 + number of rows whose ``value`` is strictly larger (ties share a rank).
+
+    The same numbers as ``rank()`` over a window ordered by ``value``
+    descending, without moving every row into one partition: the distinct
+    values are counted, range-sorted and tagged, each partition's running
+    count comes from a window within that partition plus the totals of the
+    partitions before it, and the ranks are joined back by value.  ``value``
+    must not be null.
+    """
+    from soilscreen.plans.joins import skew_split_join
+
+    spark = df.sparkSession
+    hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    tagged = materialize(hist.orderBy(F.desc(value)).withColumn("_mid", F.monotonically_increasing_id()), "rank")
+    part = F.shiftright(F.col("_mid"), 33)
+    totals = sorted((r[0], r[1]) for r in tagged.groupBy(part.alias("p")).agg(F.sum("_n")).collect())
+    starts, before = [], 0
+    for p, n in totals:
+        starts.append((p, before))
+        before += n
+    offsets = spark.createDataFrame(starts or [(0, 0)], "_p long, _before long")
+    earlier = Window.partitionBy(part).orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = tagged.join(F.broadcast(offsets), part == F.col("_p"), "inner").select(
+        value, (F.col("_before") + F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + 1).cast("int").alias(rank_col)
+    )
+    return skew_split_join(df, ranked, value, "left")

@@ -68,3 +68,21 @@ def test_hot_keys_sampled_from_source_table(spark, fact):
     got = skew_split_join(pruned, dim, "k", "left", hot_rows=50, fraction=1.0, max_broadcast_rows=5, hot_source=fact)
     want = pruned.join(dim, "k", "left")
     assert_same_rows([tuple(r) for r in got.select(*want.columns).collect()], [tuple(r) for r in want.collect()])
+
+
+def test_descending_rank_matches_window_rank(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from soilscreen.plans.lineage import descending_rank
+
+    rnd = random.Random(3)
+    rows = [(i, rnd.choice([1, 1, 1, 2, 5, 5, 9, 40, rnd.randint(0, 1000)])) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, v long").repartition(6)
+    got = sorted((r.id, r.rank) for r in descending_rank(df, "v").collect())
+    want = sorted(
+        (r.id, r.rank) for r in df.withColumn("rank", F.rank().over(Window.orderBy(F.desc("v")))).collect()
+    )
+    assert got == want
