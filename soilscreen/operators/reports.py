@@ -83,9 +83,16 @@ def pivot_parameter_soil_by_limits(exceedances: DataFrame, guidelines: DataFrame
 
 
 def exceedance_cube(exceedances: DataFrame) -> DataFrame:
-    """Failure counts for every subset of (parameter, soil type, land use) with totals."""
-    return exceedances.cube("parameter", "soil_type", "land_use").agg(
-        F.grouping_id().cast("int").alias("grouping"), F.count(F.lit(1)).alias("fail_count")
+    """Failure counts for every subset of (parameter, soil type, land use) with totals.
+
+    Rows are first counted per full (parameter, soil type, land use) group,
+    so the cube's eight-fold expansion runs over those few counts rather than
+    over every failure row.
+    """
+    keys = ["parameter", "soil_type", "land_use"]
+    base = exceedances.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    return base.cube(*keys).agg(
+        F.grouping_id().cast("int").alias("grouping"), F.sum("n").cast("bigint").alias("fail_count")
     )
 
 
