@@ -78,3 +78,15 @@ def test_upload_ingest_and_daily_volume(spark, odd_dir, tmp_path):
         [tuple(r) for r in streams.daily_totals(spark, daily).collect()],
         [tuple(r) for r in up.daily_volume(parsed).collect()],
     )
+
+
+def test_sinks_read_back_when_nothing_arrived(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    stream = streams.read_stream(spark, str(landing), RESULT_UPLOADS_SCHEMA)
+    good, bad, cp = str(tmp_path / "good"), str(tmp_path / "bad"), str(tmp_path / "cp")
+    streams.upload_ingest_stream(stream, good, bad, cp)
+    assert spark.read.parquet(good).count() == 0 and spark.read.parquet(bad).count() == 0
+    daily, dcp = str(tmp_path / "daily"), str(tmp_path / "dcp")
+    streams.daily_volume_stream(streams.read_stream(spark, str(landing), RESULT_UPLOADS_SCHEMA), daily, dcp)
+    assert streams.daily_totals(spark, daily).count() == 0
