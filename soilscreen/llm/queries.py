@@ -2,17 +2,107 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soilscreen.llm import simhash
+from soilscreen.llm import (
+    bpe,
+    contamination,
+    license_scan,
+    line_dedup,
+    quality_model,
+    quality_rules,
+    repeated_passages,
+    sharding,
+    simhash,
+    token_counts,
+)
+from soilscreen.session import work_path
+
+SHARDS = 40
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _table(spark, tables_dir, "documents")
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words and language-model tokens of every document, for budgeting a training run."""
+    return token_counts.count_document_tokens(_documents(spark, tables_dir), tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and labels of every document, with a confidence."""
+    return license_scan.license_summary(license_scan.scan_licenses(_documents(spark, tables_dir)))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    found = bpe.encode_documents(_documents(spark, tables_dir), tokenizer_file("word_bpe_49k.json"))
+    return found.select(
+        "doc_id",
+        (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
+    )
+
+
 def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its fingerprint (16 hex digits) and the smallest id of its near-duplicate group."""
-    found = simhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle=4, max_bits=4)
+    found = simhash.near_duplicates(_documents(spark, tables_dir), shingle=4, max_bits=4)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many words an earlier document already has in runs of 13 or more, and a digest of the rest."""
+    found = repeated_passages.remove_repeated_passages(_documents(spark, tables_dir), window=13)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the runs of lines that stood earlier in the corpus."""
+    return line_dedup.delete_repeated_lines(_documents(spark, tables_dir))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the item and the share of it they hold."""
+    return contamination.find_contamination(_documents(spark, tables_dir), _table(spark, tables_dir, "benchmark"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 40 shards of nearly equal bytes, each numbered within its shard."""
+    found = sharding.assign_shards(_documents(spark, tables_dir), work_path(spark, "shard-map"), SHARDS)
+    return found.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("position").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+    )
+
+
+def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and the verdict of the quality rules for every document."""
+    return quality_rules.rate_documents(_documents(spark, tables_dir))
+
+
+def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document; a third of the labels is held out to test the model."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+    known = _table(spark, tables_dir, "labels").where(~held_out)
+    found = quality_model.score_quality(_documents(spark, tables_dir), known)
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
