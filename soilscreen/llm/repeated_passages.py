@@ -5,7 +5,8 @@ the smallest document of each hash.  The windows of a document that also start
 in a smaller one are merged into maximal intervals and cut out.
 
 A corpus has about as many windows as words, so they travel packed: one row per
-task and hash range holds the hashes of many windows.  A task first settles the
+task and part of the hash range holds many windows, and what repeats returns packed
+by document.  A task first settles the
 windows it sees more than once, keeping only the smallest document for each; a
 passage shared by a third of all documents then adds one entry per task instead
 of one per document.
@@ -25,17 +26,18 @@ from soilscreen.llm.text_arrays import (
     binary_rows,
     find_words,
     id_type,
+    mix,
     text_slices,
     window_hashes,
     word_hashes,
 )
 
-# Text (bytes) whose windows about fill one hash range: some two million windows.
+# Text (bytes) whose windows make one part: some two million windows.
 RANGE_BYTES = 12 << 20
 # Windows that a task gathers before it settles and packs them.
-GATHERED_WINDOWS = 4_000_000
+GATHERED_WINDOWS = 2_000_000
 
-_PACKED = "hash_range int, docs binary, counts binary, hashes binary, settled boolean"
+_PACKED = "part int, docs binary, counts binary, hashes binary"
 
 
 def _by_document(docs: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,22 +58,35 @@ def _split_first(docs: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.n
     return order[new], order[docs > smallest]
 
 
-def _pack(ranges: int, window: int):
+def _pack(part: np.ndarray, parts: int, docs: np.ndarray, hashes: np.ndarray) -> pa.Table:
+    """One row per part that has entries: its documents, how many hashes each has, and the hashes."""
+    order = np.argsort(part, kind="stable")
+    edges = np.searchsorted(part[order], np.arange(parts + 1))
+    rows = []
+    for p in np.flatnonzero(np.diff(edges)).tolist():
+        own = order[edges[p] : edges[p + 1]]
+        ids, starts, values = _by_document(docs[own], hashes[own])
+        rows.append((p, ids.tobytes(), np.diff(starts).astype(np.int32).tobytes(), values.tobytes()))
+    kinds = {"part": pa.int32(), "docs": pa.binary(), "counts": pa.binary(), "hashes": pa.binary()}
+    return pa.table({name: pa.array([r[i] for r in rows], kind) for i, (name, kind) in enumerate(kinds.items())})
+
+
+def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Document and hash of every entry of packed rows."""
+    packed = list(zip(*(table.column(c).to_pylist() for c in ("docs", "counts", "hashes"))))
+    docs = [np.repeat(np.frombuffer(ids, np.int64), np.frombuffer(counts, np.int32)) for ids, counts, _ in packed]
+    hashes = [np.frombuffer(values, np.uint64) for _, _, values in packed]
+    return np.concatenate([np.zeros(0, np.int64), *docs]), np.concatenate([np.zeros(0, np.uint64), *hashes])
+
+
+def _hash_windows(parts: int, window: int):
     def packed(docs: np.ndarray, hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
         first, later = _split_first(docs, hashes)
-        for chosen, settled in ((first, False), (later, True)):
-            place = (hashes[chosen] % np.uint64(ranges)).astype(np.int32)
-            order = np.argsort(place, kind="stable")
-            chosen, edges = chosen[order], np.searchsorted(place[order], np.arange(ranges + 1))
-            for r in range(ranges):
-                part = chosen[edges[r] : edges[r + 1]]
-                if len(part):
-                    ids, starts, values = _by_document(docs[part], hashes[part])
-                    row = [r], [ids.tobytes()], [np.diff(starts).astype(np.int32).tobytes()], [values.tobytes()], [settled]
-                    kinds = pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.bool_()
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(v, k) for v, k in zip(row, kinds)], ["hash_range", "docs", "counts", "hashes", "settled"]
-                    )
+        part = (hashes[first] % np.uint64(parts)).astype(np.int64)
+        settled = _document_part(docs[later], parts)
+        yield from _pack(part, parts, docs[first], hashes[first]).to_batches()
+        # Windows already known to repeat go to parts of their own, numbered after the others.
+        yield from _pack(parts + settled, 2 * parts, docs[later], hashes[later]).to_batches()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs, hashes, gathered = [], [], 0
@@ -92,28 +107,29 @@ def _pack(ranges: int, window: int):
     return run
 
 
-def _later_windows(group: pa.Table) -> pa.Table:
-    """Of one hash range: per document, the hashes of its windows that also start in a smaller document."""
-    docs, hashes, settled = [], [], []
-    for ids, counts, values, done in zip(*(group.column(c).to_pylist() for c in ("docs", "counts", "hashes", "settled"))):
-        docs.append(np.repeat(np.frombuffer(ids, np.int64), np.frombuffer(counts, np.int32)))
-        hashes.append(np.frombuffer(values, np.uint64))
-        settled.append(np.full(len(docs[-1]), done))
-    docs, hashes, settled = np.concatenate(docs), np.concatenate(hashes), np.concatenate(settled)
-    open_entries = np.flatnonzero(~settled)
-    later = open_entries[_split_first(docs[open_entries], hashes[open_entries])[1]]
-    chosen = np.concatenate((later, np.flatnonzero(settled)))
-    ids, edges, values = _by_document(docs[chosen], hashes[chosen])
-    return pa.table({"doc_id": ids, "hashes": binary_rows(values, edges)})
+def _document_part(docs: np.ndarray, parts: int) -> np.ndarray:
+    return (mix(docs.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
 
 
 def repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
     """(doc_id, hashes): windows of each document that also start in a document with a smaller id."""
     known = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id is not null")
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = max(1, math.ceil(size / RANGE_BYTES))
-    packed = known.mapInArrow(_pack(ranges, window), _PACKED)
-    return packed.groupBy("hash_range").applyInArrow(_later_windows, "doc_id bigint, hashes binary")
+    parts = max(1, math.ceil(size / RANGE_BYTES))
+
+    def later_windows(group: pa.Table) -> pa.Table:
+        found, hashes = _unpack(group)
+        if group.column("part")[0].as_py() < parts:
+            later = _split_first(found, hashes)[1]
+            found, hashes = found[later], hashes[later]
+        return _pack(_document_part(found, parts), parts, found, hashes)
+
+    def by_document(group: pa.Table) -> pa.Table:
+        ids, edges, values = _by_document(*_unpack(group))
+        return pa.table({"doc_id": ids, "hashes": binary_rows(values, edges)})
+
+    by_hash = known.mapInArrow(_hash_windows(parts, window), _PACKED).groupBy("part").applyInArrow(later_windows, _PACKED)
+    return by_hash.groupBy("part").applyInArrow(by_document, "doc_id bigint, hashes binary")
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -127,8 +143,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     earlier nor later than others, so it keeps all too.  Rows with the same
     ``doc_id`` don't count as earlier than each other.
     """
-    later = repeated_windows(docs, window).groupBy("doc_id").agg(F.collect_list("hashes").alias("hashes"))
-    marked = docs.select("doc_id", "text").join(later, "doc_id", "left")
+    marked = docs.select("doc_id", "text").join(repeated_windows(docs, window), "doc_id", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,7 +156,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
                 marks = batch.column("hashes")[texts.rows.start : texts.rows.stop]
                 for row in np.flatnonzero(marks.is_valid()):
                     own = slice(bounds[row], bounds[row + 1])
-                    listed = np.frombuffer(b"".join(marks[row].as_py()), np.uint64)
+                    listed = np.frombuffer(marks[row].as_py(), np.uint64)
                     for at in start[own][np.isin(found[own], listed)]:
                         remove[at : at + window] = True
                 for row, (a, b) in enumerate(zip(words.first, words.first[1:])):

@@ -41,14 +41,14 @@ def measure_slots(records: DataFrame) -> dict[int, Slot]:
 def rebalance(current: dict[int, int], sizes: dict[int, Slot], shards: int, slots: int = SLOTS) -> dict[int, int]:
     """Edit a slot-to-shard map so that all shards hold nearly the same bytes.
 
-    Slots stay where they are while their shard is below the mean; the smallest
-    ones of a fuller shard, and slots without a shard, go from large to small to the
-    shard that holds least.  An empty map is thus filled evenly.
+    Slots stay where they are as long as their shard doesn't exceed the mean.  The
+    others, and slots without a shard, go from large to small to the shard that
+    holds least, so an empty map is filled evenly.
     """
     weight = {s: sizes[s].bytes if s in sizes else 0 for s in range(slots)}
     mean = sum(weight.values()) / shards
     load, edited, loose = [0] * shards, {}, []
-    for slot in sorted(range(slots), key=lambda s: (-weight[s], s)):
+    for slot in range(slots):
         shard = current.get(slot)
         if shard is not None and shard < shards and load[shard] + weight[slot] <= mean:
             edited[slot] = shard
@@ -57,7 +57,7 @@ def rebalance(current: dict[int, int], sizes: dict[int, Slot], shards: int, slot
             loose.append(slot)
     free = [(held, shard) for shard, held in enumerate(load)]
     heapq.heapify(free)
-    for slot in loose:
+    for slot in sorted(loose, key=lambda s: -weight[s]):
         held, shard = heapq.heappop(free)
         edited[slot] = shard
         heapq.heappush(free, (held + weight[slot], shard))
