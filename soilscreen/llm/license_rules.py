@@ -54,7 +54,7 @@ mit-0 | attribution | mit no attribution(?: license)?
 isc | permission | permission to use copy modify and or distribute this software for any purpose with or without fee
 0bsd | bsd | (?:bsd zero clause|zero clause bsd)(?: license)?
 bsd-1-clause | bsd | bsd 1 clause(?: license)?
-bsd-2-clause | bsd | (?:bsd 2 clause|simplified bsd|2 clause bsd|freebsd)(?: license)?
+bsd-2-clause | bsd | (?:bsd 2 clause|simplified bsd|2 clause bsd)(?: license)?
 bsd-3-clause | bsd | (?:bsd 3 clause|new bsd|modified bsd|revised bsd|3 clause bsd)(?: license)?
 bsd-3-clause | endorse | neither the name of .{1,120}? may be used to endorse or promote products
 bsd-4-clause | bsd | (?:bsd 4 clause|original bsd|4 clause bsd)(?: license)?
@@ -199,5 +199,5 @@ def license_rules() -> list[Rule]:
     labels = dict.fromkeys(r.label for r in named)
     words = {label: label.replace("-", " ").replace(".", " ") for label in labels}
     tags = [Rule(x, EXACT, "spdx", f"spdx license identifier {w}(?: only| or later)?") for x, w in words.items()]
-    short = [Rule(x, EXACT, w.split(" ")[0], f"licen[sc]ed? (?:under|is|as)? ?(?:the )?{w}") for x, w in words.items()]
+    short = [Rule(x, EXACT, w.split(" ")[0], f"licen[sc]ed? (?:under |as )?(?:the )?{w}") for x, w in words.items()]
     return [*named, *tags, *short, *_read(GENERIC_RULES, GENERIC)]

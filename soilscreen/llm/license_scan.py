@@ -9,6 +9,7 @@ priority.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
@@ -17,37 +18,42 @@ from pyspark.sql import functions as F
 
 from soilscreen.llm.license_rules import CONFIDENCE, EXACT, GENERIC, NAMED, Rule, license_rules
 
-# Every rule's match contains one of these.
-TELLING = (
-    "licen", "gpl", "copyright", "reserved", "public", "permi", "redistribution", "creative", "commercial", "proprietary",
-    "bsd", "cddl", "eupl", "cecill", "cc", "mit", "asl", "w3c", "beerware", "sspl", "openrail", "endorse", "advertising",
+# Every rule's match contains one of these at the start of a word, in any case.
+_BETWEEN = "[^a-z0-9]+"
+_TELLING_WORDS = (
+    "licen", "(?:l|a)?gpl", "copyright", "permission", "redistribution", "reserved", "proprietary", "unlicen",
+    "public domain", "public license", "creative common", "commercial use", "cc by", "cc0", "mit no", "asl 2", "bsd", "cddl",
+    "eupl", "cecill", "beerware", "sspl", "openrail", "endorse", "advertising", "unencumbered", "unless required",
 )
+TELLING = "(?i)(?<![a-z0-9])(?:" + "|".join(_TELLING_WORDS).replace(" ", _BETWEEN) + ")"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _BEGIN, _END = "\x01", "\x02"
 
 
-def _marked_places(words: Column, mark) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _marked_places(words: Column, mark: str) -> Column:
     """Indices of the words that carry a mark, in order."""
-    return F.filter(F.transform(words, lambda w, i: F.when(mark(w), i)), lambda i: i.isNotNull())
+    return F.filter(F.transform(words, lambda w, i: F.when(w.contains(mark), i)), lambda i: i.isNotNull())
 
 
 def _hits(text: Column, rule: Column) -> Column:
     """Array of (rule fields, first_word, last_word) for every place where the rule matches."""
     marked = F.regexp_replace(text, F.concat(F.lit("(?<= )(?:"), rule["pattern"], F.lit(")(?= )")), F.lit(f"{_BEGIN}$0{_END}"))
-    words = F.split(F.btrim(marked), " ")
-    begins, ends = (_marked_places(words, lambda w, m=m: w.contains(m)) for m in (_BEGIN, _END))
-    return F.zip_with(
-        begins,
-        ends,
-        lambda a, b: F.struct(
-            rule["label"].alias("label"),
-            rule["priority"].alias("priority"),
-            rule["phrase"].alias("phrase"),
-            a.cast("long").alias("first_word"),
-            b.cast("long").alias("last_word"),
-        ),
-    )
+
+    def hit(first: Column, last: Column) -> Column:
+        fields = [rule[name].alias(name) for name in ("label", "priority", "phrase")]
+        return F.struct(*fields, first.cast("long").alias("first_word"), last.cast("long").alias("last_word"))
+
+    def places(found: Column) -> Column:
+        words = F.split(F.btrim(found), " ")
+        return _once(words, lambda w: F.zip_with(_marked_places(w, _BEGIN), _marked_places(w, _END), hit))
+
+    return _once(marked, lambda m: F.when(m.contains(_BEGIN), places(m)).otherwise(F.array()))
 
 
 def _settled(hits: DataFrame) -> Column:
@@ -79,17 +85,14 @@ def scan_licenses(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame
     table = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in r._asdict().items()]) for r in rules])
     keywords = "|".join(sorted({r.keyword for r in rules}))
     text = F.coalesce("text", F.lit(""))
-    lower = F.lower(text)
     words = F.concat(F.lit(" "), F.regexp_replace(F.translate(text, ascii_uppercase, ascii_lowercase), _GAP, " "), F.lit(" "))
 
     def found(plain: Column) -> Column:
         present = F.array_distinct(F.regexp_extract_all(plain, F.lit(f" ({keywords})(?= )"), 1))
-        tried = F.filter(table, lambda r: F.array_contains(present, r["keyword"]))
+        tried = _once(present, lambda p: F.filter(table, lambda r: F.array_contains(p, r["keyword"])))
         return F.flatten(F.transform(tried, lambda r: _hits(plain, r)))
 
-    telling = reduce(lambda a, b: a | b, (lower.contains(t) for t in TELLING))
-    # The one-element array computes the normalised text once for all rules.
-    hits = F.when(telling, F.flatten(F.transform(F.array(words), found)))
+    hits = F.when(text.rlike(TELLING), _once(words, found))
     scanned = docs.select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",

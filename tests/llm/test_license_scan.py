@@ -4,6 +4,8 @@ import random
 import re
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from soilscreen.llm import license_rules, license_scan
 
@@ -50,13 +52,19 @@ def test_labels(make_docs, text, labels):
     assert summaries(make_docs([text]))[0].labels == labels
 
 
-def test_every_rule_passes_its_own_filters():
-    rules = license_rules.license_rules()
-    assert len(rules) > 300
-    for rule in rules:
-        re.compile(rule.pattern)
-        plain = re.sub(r"\[(.)[^\]]*\]", r"\1", rule.pattern)
-        assert any(t in plain or t in rule.keyword for t in license_scan.TELLING), rule
+def test_there_are_hundreds_of_rules():
+    assert len(license_rules.license_rules()) > 300
+
+
+def _matches(rule):
+    return st.tuples(st.just(rule), st.from_regex(rule.pattern, fullmatch=True, alphabet="abcdefghijklmnopqrstuvwxyz0123456789 "))
+
+
+@settings(max_examples=150, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.sampled_from(license_rules.license_rules()).flatmap(_matches))
+def test_every_match_passes_the_filters_before_it(example):
+    rule, text = example
+    assert f" {rule.keyword} " in f" {text} " and re.search(license_scan.TELLING, text)
 
 
 def test_odd_rows_and_empty_table(odd_docs, make_docs):
