@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from soilscreen.functions.text import strip
 
 # A plain decimal number: optional sign, digits with an optional fraction or a
-# fraction alone, optional exponent.  No thousands separators, no words.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# fraction alone, optional exponent.  No thousands separators, no words.  ``\\z`` is the
+# very end; ``$`` would also match before a final line break.
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 POS_INF = float("inf")
 NEG_INF = float("-inf")

@@ -170,14 +170,13 @@ def pivot_parameter_soil_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_bundle(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Screen once; write the failures and five count reports as CSV; return the failures.
 
-    The exceedance CSV is written first and the reports are computed from it
-    read back, so the screening runs once and its lineage ends at the file.
-    Re-running replaces every output.
+    The failures are staged once as Parquet and every file is written from there.
+    The files go to ``out_dir``, by default ``report_bundle`` in the folder that
+    ``spark.checkpoint.dir`` names; running the job again replaces them.
     """
-    out = (out_dir or work_path(spark, "report_bundle")).rstrip("/")
-    exc = _exceedances(spark, tables_dir)
-    sink_csv(exc, f"{out}/exceedances")
-    failures = read_csv(spark, f"{out}/exceedances", exc.schema)
+    out = (out_dir or f"{checkpoint_root(spark)}/report_bundle").rstrip("/")
+    failures = materialize(_exceedances(spark, tables_dir), "failures")
+    sink_csv(failures, f"{out}/exceedances")
     for key in ["parameter", "sample_name", "soil_type", "land_use"]:
         sink_csv(reports.fail_counts(failures, key), f"{out}/fails_per_{key}", sort_by=[key])
     pivot = reports.pivot_parameter_soil_by_limits(failures, read_table(spark, tables_dir, "guidelines"))
@@ -368,6 +367,27 @@ def duplicate_rpd_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sa.duplicate_rpd(samples, results)
 
 
+def duplicate_rpd_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of field-duplicate pairs per parameter that differ by more than 30 percent."""
+    return sa.duplicate_rpd_summary(duplicate_rpd_job(spark, tables_dir), 30.0)
+
+
+def blank_adjusted_exceedances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exceedances that may stem from contamination: a contaminated blank covered the same location and day."""
+    visits = spark.read.parquet(f"{tables_dir}/blank_visits.parquet")
+    found = sa.blank_adjusted_exceedances(
+        _screened(spark, tables_dir), blank_contamination_job(spark, tables_dir), visits
+    )
+    return found.select(*screening.EXCEEDANCE_COLUMNS, "location", "collection_date", "same_parameter")
+
+
+def vertical_delineation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep each parameter fails at each location, and where clean soil begins beneath."""
+    screened = screening.screen(*_tables(spark, tables_dir), failing_only=False)
+    judged = screened.where(F.col("guideline_max").isNotNull() & F.col("value").isNotNull())
+    return reports.vertical_delineation(judged)
+
+
 def blank_contamination_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Field, trip and equipment blank results above their detection limit."""
     results, samples, _ = _tables(spark, tables_dir)
@@ -418,10 +438,15 @@ def load_results_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_results_from_uploads(spark: SparkSession, table: str, uploads: DataFrame, quarantine_table: str) -> None:
     """Merge good upload lines into ``table``; bad lines go to ``quarantine_table``.
 
-    Idempotent: merging the same uploads again leaves the table unchanged.
+    Merging the same uploads again leaves both tables unchanged.
     """
     parsed = materialize(up.parse_uploads(uploads), "parsed_uploads")
-    catalog.save_table(up.upload_rejections(parsed), quarantine_table, mode="append")
+    rejected = up.upload_rejections(parsed)
+    if catalog.table_exists(spark, quarantine_table):
+        known = spark.table(quarantine_table).join(rejected, ["file_name", "received_at", "line_no"], "left_anti")
+        catalog.replace_table(spark, quarantine_table, known.select(rejected.columns).unionByName(rejected))
+    else:
+        catalog.save_table(rejected, quarantine_table)
     merged = up.merge_results(spark.table(table), up.good_lines(parsed))
     catalog.replace_table(spark, table, merged)
 
@@ -475,7 +500,6 @@ def sink_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     exc = _exceedances(spark, tables_dir)
     path = work_path(spark, "sink_csv")
     sink_csv(exc, path)
-    sink_csv(exc, path)
     return read_csv(spark, path, exc.schema)
 
 
@@ -512,7 +536,11 @@ def scan_jdbc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- streaming ---------------------------------------------------------------------------------
 
 
-def _stream_of(spark: SparkSession, tables_dir: str, name: str, schema, files_per_trigger: int | None = None):
+# Files per micro-batch: a backlog is worked off in several batches of bounded size.
+FILES_PER_BATCH = 32
+
+
+def _stream_of(spark: SparkSession, tables_dir: str, name: str, schema, files_per_trigger: int = FILES_PER_BATCH):
     return streams.read_stream(spark, tables_dir, schema, files_per_trigger, glob=f"{name}.parquet")
 
 

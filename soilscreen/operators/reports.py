@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from soilscreen.functions.numbers import nan_to_null
+
 from soilscreen import sqlref
 from soilscreen.functions import norm_key, norm_sample_type, ratio, single_limit
 from soilscreen.operators import screening
@@ -39,6 +41,11 @@ def fails_per_land_use(exceedances: DataFrame) -> DataFrame:
     return fail_counts(exceedances, "land_use")
 
 
+def _quoted(column: str) -> str:
+    """A column name that may hold dots, spaces or backticks, as a reference to it."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def pivot_parameter_soil(exceedances: DataFrame, soil_types: list[str] | None = None) -> DataFrame:
     """Failures as parameters by soil types; empty cells are 0.
 
@@ -53,7 +60,7 @@ def pivot_parameter_soil(exceedances: DataFrame, soil_types: list[str] | None =
     )
     value_cols = [c for c in pivoted.columns if c != "parameter"]
     return pivoted.select(
-        "parameter", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in value_cols]
+        "parameter", *[F.coalesce(F.col(_quoted(c)), F.lit(0)).cast("bigint").alias(c) for c in value_cols]
     )
 
 
@@ -71,15 +78,14 @@ def pivot_parameter_soil_by_limits(exceedances: DataFrame, guidelines: DataFrame
         for r in guidelines.select(norm_key("soil_type").alias("s"))
         .where(F.col("s").isNotNull())
         .distinct()
-        .limit(10_000)
         .collect()
     )
     if not candidates:
         return pivot_parameter_soil(exceedances)
     pivot = materialize(pivot_parameter_soil(exceedances, candidates), "pivot")
-    totals = pivot.agg(*[F.sum(F.col(f"`{c}`")).alias(c) for c in candidates]).first()
+    totals = pivot.agg(*[F.sum(F.col(_quoted(c))).alias(c) for c in candidates]).first()
     present = [c for c in candidates if totals[c]]
-    return pivot.select("parameter", *[F.col(f"`{c}`") for c in present])
+    return pivot.select("parameter", *[F.col(_quoted(c)) for c in present])
 
 
 def exceedance_cube(exceedances: DataFrame) -> DataFrame:
@@ -157,29 +163,41 @@ def location_risk_summary(exceedances_with_location: DataFrame) -> DataFrame:
 def monthly_exceedance_trend(exceedances_with_date: DataFrame) -> DataFrame:
     """Failures per parameter and collection month, with the change from the month before.
 
-    The previous month is looked up with a join on ``month - 1 month`` over
-    the monthly aggregate, so a gap month counts as 0 instead of borrowing an
-    older month's count.
+    The row before it in the monthly counts counts as the previous month only if
+    it is the month right before; after a gap the previous count is 0.
     """
     monthly = (
         exceedances_with_date.where(F.col("collection_date").isNotNull())
         .groupBy("parameter", F.trunc(F.to_date("collection_date"), "month").alias("month"))
         .agg(F.count(F.lit(1)).alias("fail_count"))
     )
-    prev = monthly.select(
-        F.col("parameter").alias("p_parameter"),
-        F.add_months("month", 1).alias("p_month"),
-        F.col("fail_count").alias("prev_fail_count"),
+    by_month = Window.partitionBy("parameter").orderBy("month")
+    adjacent = F.add_months(F.lag("month").over(by_month), 1) == F.col("month")
+    previous = F.when(adjacent, F.lag("fail_count").over(by_month)).otherwise(0)
+    counted = monthly.withColumn("prev_fail_count", previous)
+    return counted.select(
+        "parameter", "month", "fail_count", "prev_fail_count", (F.col("fail_count") - F.col("prev_fail_count")).alias("change")
     )
-    joined = monthly.join(
-        prev, monthly["parameter"].eqNullSafe(prev["p_parameter"]) & (monthly["month"] == prev["p_month"]), "left"
+
+
+def vertical_delineation(screened: DataFrame) -> DataFrame:
+    """Per location and failing parameter: the deepest failure, and the shallowest pass beneath it (null: none).
+
+    ``screened`` holds every screened result with a limit and a value, its
+    ``exceeds`` flag, and its sample's location and depth.  Rows without a
+    location or with a missing or negative depth don't count.
+    """
+    depths = (
+        screened.select(norm_key("location").alias("location"), "parameter", nan_to_null("depth_m").alias("depth_m"), "exceeds")
+        .where(F.col("location").isNotNull() & (F.col("depth_m") >= 0))
+        .groupBy("location", "parameter", "depth_m")
+        .agg(F.bool_or("exceeds").alias("_fail"), F.bool_or(~F.col("exceeds")).alias("_pass"))
     )
-    return joined.select(
-        "parameter",
-        "month",
-        "fail_count",
-        F.coalesce("prev_fail_count", F.lit(0)).alias("prev_fail_count"),
-        (F.col("fail_count") - F.coalesce("prev_fail_count", F.lit(0))).alias("change"),
+    deepest = F.max(F.when(F.col("_fail"), F.col("depth_m"))).over(Window.partitionBy("location", "parameter"))
+    below = depths.withColumn("deepest_fail_m", deepest).where(F.col("deepest_fail_m").isNotNull())
+    clean = F.when(F.col("_pass") & (F.col("depth_m") > F.col("deepest_fail_m")), F.col("depth_m"))
+    return below.groupBy("location", "parameter").agg(
+        F.first("deepest_fail_m").alias("deepest_fail_m"), F.min(clean).alias("clean_below_m")
     )
 
 

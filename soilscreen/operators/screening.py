@@ -108,6 +108,7 @@ def attach_samples(
         "sample_type",
         "location",
         "collection_date",
+        "depth_m",
     )
     return skew_split_join(results_n, dim, "sample_id", how=how, hot_source=hot_source)
 
@@ -146,10 +147,17 @@ def screen(
     if failing_only:
         # Drop results that fail no limit of their (parameter, soil type) under
         # any land use before they are shuffled for the sample join.
-        pre = _key_match(r, lim, ["parameter", "soil_type"]) & fails(
-            r["value"], lim["guideline_min"], lim["guideline_max"], lim["is_range"]
+        # The strictest bounds of each pair decide, so this lookup stays small however
+        # many limits there are.
+        strictest = broadcast_if_bounded(
+            limit_lookup(guidelines, range_parameters)
+            .groupBy("g_parameter", "g_soil_type", "is_range")
+            .agg(F.min("guideline_max").alias("guideline_max"), F.max("guideline_min").alias("guideline_min"))
         )
-        r = r.join(lim, pre, "left_semi")
+        pre = _key_match(r, strictest, ["parameter", "soil_type"]) & fails(
+            r["value"], strictest["guideline_min"], strictest["guideline_max"], strictest["is_range"]
+        )
+        r = r.join(strictest, pre, "left_semi")
     rs = attach_samples(r, samples, hot_source=results)
     cond = _key_match(rs, lim, ["parameter", "soil_type", "land_use"])
     if failing_only:

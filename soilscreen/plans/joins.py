@@ -1,23 +1,22 @@
 """Join strategies that stay safe when tables grow and keys are skewed.
 
-* :func:`broadcast_if_bounded` broadcasts a side only after checking, with a
-  bounded ``limit(n + 1).count()``, that it holds at most ``max_rows`` rows;
+* :func:`broadcast_if_bounded` broadcasts a side only after counting that it holds at most ``max_rows`` rows;
   beyond that the join is left to a shuffle (and to adaptive execution).
 * :func:`skew_split_join` joins a large fact table to a dimension on a key
   when a few key values may hold a large share of the fact rows (sample 1, a
   long-running monitoring composite, holds a tenth of all results).  Hot keys
-  are found from a Bernoulli sample of the key column; their fact rows are
-  salted over many tasks and their dimension rows repeated per salt, in one
-  pass over the fact table.  No row is dropped or capped.
+  are found from a Bernoulli sample of the key column; each gets as many salt
+  values as its own size needs, its fact rows are spread over them and its
+  dimension rows repeated per salt.  No key, row or salt count is capped.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from soilscreen.plans.lineage import materialize
+
 # Largest side (rows) the library broadcasts without a shuffle: about 50 MB
 # of hash table for the ~100-byte dimension rows joined here.
 DEFAULT_BROADCAST_ROWS = 500_000
@@ -25,15 +24,13 @@ DEFAULT_BROADCAST_ROWS = 500_000
 # A key is hot when it holds more fact rows than one task should process.
 DEFAULT_HOT_KEY_ROWS = 2_000_000
 
-# Fraction of fact rows sampled to find hot keys, and the most hot keys handled
-# by the broadcast path.
+# Fraction of fact rows sampled to find hot keys.
 DEFAULT_SAMPLE_FRACTION = 0.002
-MAX_HOT_KEYS = 10_000
 
 
 def is_bounded(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows; each task sends back one number."""
+    return df.count() <= max_rows
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -60,56 +57,23 @@ def _key_list(key: str | list[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def _key_col(key: str | list[str]):
-    keys = _key_list(key)
-    return F.col(keys[0]) if len(keys) == 1 else F.struct(*keys)
-
-
 def find_hot_keys(
     fact: DataFrame,
     key: str | list[str],
     hot_rows: int = DEFAULT_HOT_KEY_ROWS,
     fraction: float = DEFAULT_SAMPLE_FRACTION,
     seed: int = 17,
-) -> list:
-    """Key values expected to hold more than ``hot_rows`` fact rows.
+) -> DataFrame:
+    """Keys expected to hold more than ``hot_rows`` fact rows, with the salt values each needs (``_salts``).
 
-    The threshold is absolute (rows per task), so the check needs no total
-    count.  At most :data:`MAX_HOT_KEYS` values come back to the driver.
+    The threshold is absolute (rows per task), so the check needs no total count.
+    A table of n rows has at most about n / ``hot_rows`` hot keys.
     """
-    return [k for k, _ in hot_key_estimates(fact, key, hot_rows, fraction, seed)]
-
-
-def hot_key_estimates(
-    fact: DataFrame,
-    key: str | list[str],
-    hot_rows: int = DEFAULT_HOT_KEY_ROWS,
-    fraction: float = DEFAULT_SAMPLE_FRACTION,
-    seed: int = 17,
-) -> list[tuple]:
-    """(key value, estimated rows) of the hot keys, from a Bernoulli sample of the key column."""
     fraction = min(1.0, fraction)
-    threshold = max(1, int(hot_rows * fraction))
     keys = _key_list(key)
-    not_null = None
-    for k in keys:
-        c = F.col(k).isNotNull()
-        not_null = c if not_null is None else not_null & c
-    rows = (
-        fact.select(*keys)
-        .where(not_null)
-        .sample(withReplacement=False, fraction=fraction, seed=seed)
-        .groupBy(*keys)
-        .count()
-        .where(F.col("count") >= threshold)
-        .limit(MAX_HOT_KEYS)
-        .collect()
-    )
-    return [(r[0] if len(keys) == 1 else tuple(r[: len(keys)]), r["count"] / fraction) for r in rows]
-
-
-# Most salt values given to one hot key.
-MAX_SALTS = 65_536
+    sampled = fact.select(*keys).dropna().sample(withReplacement=False, fraction=fraction, seed=seed)
+    counted = sampled.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= max(1, int(hot_rows * fraction)))
+    return counted.select(*keys, F.greatest(F.lit(2), F.ceil(F.col("_n") / fraction / hot_rows)).cast("int").alias("_salts"))
 
 
 def skew_split_join(
@@ -129,11 +93,10 @@ def skew_split_join(
     simply broadcast.  Otherwise hot keys are estimated from a sample of
     ``hot_source`` (by default ``fact``; pass the stored table ``fact`` was
     derived from to sample just its key column), and the join runs once, in
-    one pass over ``fact``, on (key, salt): a fact row of a hot key gets a
-    salt from a hash of the row, spread over enough salt values that each
-    holds about ``hot_rows`` rows, and the dimension rows of hot keys are
-    repeated once per salt value.  Other rows keep salt 0.  No row is dropped
-    or capped.
+    one pass over ``fact``, on (key, salt).  A fact row of a hot key gets a salt
+    from its content and its position, so exact repeats are spread too; stored
+    rows keep their position when a task is repeated.  The dimension rows of a hot
+    key are repeated once per salt value of that key.  Other rows keep salt 0.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError("skew_split_join supports left, inner, left_semi and left_anti joins")
@@ -144,19 +107,13 @@ def skew_split_join(
         return fact.join(dim, key, how)
 
     keys = _key_list(key)
-    hot = hot_key_estimates(fact if hot_source is None else hot_source, key, hot_rows=hot_rows, fraction=fraction)
-    if not hot:
+    hot = materialize(find_hot_keys(fact if hot_source is None else hot_source, key, hot_rows, fraction), "hot-keys")
+    if hot.isEmpty():
         return fact.join(dim, key, how)
-
-    salts = min(MAX_SALTS, max(2, math.ceil(max(est for _, est in hot) / hot_rows)))
-    if len(keys) == 1:
-        is_hot = F.coalesce(F.col(keys[0]).isin([k for k, _ in hot]), F.lit(False))
-    else:
-        literals = [F.struct(*[F.lit(v).alias(k) for k, v in zip(keys, h)]) for h, _ in hot]
-        is_hot = F.coalesce(_key_col(keys).isin(*literals), F.lit(False))
-    # The salt is a hash of the row, so a recomputed task assigns the same salts.
-    row_hash = F.xxhash64(*fact.columns)
-    salted_fact = fact.withColumn("_salt", F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int"))
-    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    salted_dim = dim.withColumn("_salt", F.explode(copies))
-    return salted_fact.join(salted_dim, [*keys, "_salt"], how).drop("_salt")
+    hot = broadcast_if_bounded(hot, max(max_broadcast_rows, 1))
+    salts = F.coalesce("_salts", F.lit(1))
+    spot = F.xxhash64(*fact.columns) + F.monotonically_increasing_id()
+    salted_fact = fact.withColumn("_spot", spot).join(hot, keys, "left").withColumn("_salt", F.pmod("_spot", salts).cast("int"))
+    salted_dim = dim.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    joined = salted_fact.drop("_spot", "_salts").join(salted_dim.drop("_salts"), [*keys, "_salt"], how)
+    return joined.drop("_salt")

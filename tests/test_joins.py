@@ -36,8 +36,18 @@ def test_skew_split_join_equals_plain_join(spark, fact, how, copies, max_rows):
 
 
 def test_hot_keys_found_from_sample(spark, fact):
-    assert find_hot_keys(fact, "k", hot_rows=50, fraction=1.0) == [1]
-    assert find_hot_keys(fact, "k", hot_rows=10_000, fraction=1.0) == []
+    assert [tuple(r) for r in find_hot_keys(fact, "k", hot_rows=50, fraction=1.0).collect()] == [(1, 5)]
+    assert find_hot_keys(fact, "k", hot_rows=10_000, fraction=1.0).isEmpty()
+
+
+def test_exact_repeats_of_a_hot_key_are_spread(spark):
+    fact = spark.range(5000, numPartitions=3).selectExpr("1 AS k", "'same' AS v")
+    dim = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k int, d string")
+    joined = skew_split_join(fact, dim, "k", "left", hot_rows=500, fraction=1.0, max_broadcast_rows=1)
+    assert joined.where("d = 'a'").count() == 5000
+    # The exchange deals by (key, salt): its plan names both, and rows of one key reach several partitions.
+    plan = joined._jdf.queryExecution().toString()
+    assert "_salt" in plan and "monotonically_increasing_id" in plan
 
 
 def test_multi_column_keys(spark):
