@@ -14,15 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soilscreen.operators import guidelines as gl
-from soilscreen.operators import quality, reports, samples as sa, screening, severity, statistics
+from soilscreen.operators import quality, reports, revisions, samples as sa, screening, severity, statistics
+from soilscreen.plans.joins import skew_split_join
 from soilscreen.plans.lineage import materialize
 from soilscreen.session import checkpoint_root, work_path
 from soilscreen.sources import catalog, uploads as up
-from soilscreen.sources.csv import read_csv, scan_csv, sink_csv
-from soilscreen.sources.jdbc import read_screening_tables_jdbc, write_jdbc
+from soilscreen.sources.csv import load_csv_typed, read_csv, scan_csv, sink_csv
+from soilscreen.sources.jdbc import read_screening_tables_jdbc
 from soilscreen.sources.tables import (
     RESULT_UPLOADS_SCHEMA,
     RESULTS_SCHEMA,
+    SAMPLES_SCHEMA,
     read_screening_tables,
     read_table,
 )
@@ -283,6 +285,34 @@ def load_guidelines(spark: SparkSession, table: str, cells: DataFrame) -> int:
         return 0
 
 
+def load_limits_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Load a CSV of limits without ids into a new typed table, numbering its rows from 1 in file order.
+
+    One row that breaks a column rule leaves the table empty.
+    """
+    db = _fresh_database(spark, "limits_csv")
+    catalog.create_tables(spark, db)
+    table = f"{db}.guidelines"
+    try:
+        catalog.load_csv_columns(spark, table, path, gl.EXTRACTED_COLUMNS, "guideline_id", gl.guideline_violations)
+    except catalog.LoadRejected:
+        pass
+    return spark.table(table)
+
+
+def guideline_corrections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Limits that the plain extraction loses, invents or misplaces; all corrected limits are written as CSV."""
+    cells = read_table(spark, tables_dir, "guideline_cells")
+    sink_csv(gl.corrected_guidelines(cells), work_path(spark, "corrected_guidelines"))
+    return gl.guideline_corrections(cells)
+
+
+def limit_revision_impact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Results that would start or stop failing if newly extracted limits replaced the stored ones."""
+    revised = gl.extract_guidelines(read_table(spark, tables_dir, "guideline_cells"), keep_positions=True)
+    return revisions.limit_revision_impact(*_tables(spark, tables_dir), revised)
+
+
 def load_guidelines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Limits extracted from the cells appended to a copy of the stored limits with new ids, all or nothing."""
     db = _fresh_database(spark, "limits")
@@ -435,10 +465,12 @@ def load_results_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accepted
 
 
-def upsert_results_from_uploads(spark: SparkSession, table: str, uploads: DataFrame, quarantine_table: str) -> None:
+def upsert_results_from_uploads(
+    spark: SparkSession, table: str, uploads: DataFrame, quarantine_table: str
+) -> DataFrame:
     """Merge good upload lines into ``table``; bad lines go to ``quarantine_table``.
 
-    Merging the same uploads again leaves both tables unchanged.
+    Merging the same uploads again leaves both tables unchanged.  Returns the rows merged in.
     """
     parsed = materialize(up.parse_uploads(uploads), "parsed_uploads")
     rejected = up.upload_rejections(parsed)
@@ -447,8 +479,9 @@ def upsert_results_from_uploads(spark: SparkSession, table: str, uploads: DataFr
         catalog.replace_table(spark, quarantine_table, known.select(rejected.columns).unionByName(rejected))
     else:
         catalog.save_table(rejected, quarantine_table)
-    merged = up.merge_results(spark.table(table), up.good_lines(parsed))
-    catalog.replace_table(spark, table, merged)
+    winners = materialize(up.latest_deliveries(up.good_lines(parsed)), "latest_deliveries")
+    catalog.replace_table(spark, table, up.merge_results(spark.table(table), winners))
+    return winners
 
 
 def upsert_results_from_uploads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -460,6 +493,23 @@ def upsert_results_from_uploads_job(spark: SparkSession, tables_dir: str) -> Dat
     return spark.table(table)
 
 
+def delivery_exceedance_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge new uploads into a copy of the results, screen again, and report results that start or stop failing.
+
+    Only results touched by the uploads can change, so only those are screened as they were.
+    """
+    results, samples, guidelines = _tables(spark, tables_dir)
+    db = _fresh_database(spark, "delivery")
+    table = f"{db}.results"
+    catalog.save_table(results, table)
+    uploads = read_table(spark, tables_dir, "result_uploads")
+    updated = upsert_results_from_uploads(spark, table, uploads, f"{db}.upload_quarantine")
+    after = materialize(screening.screen(spark.table(table), samples, guidelines), "failures")
+    sink_csv(after.select(*screening.EXCEEDANCE_COLUMNS), work_path(spark, "delivery_exceedances"))
+    replaced = results.join(updated, ["result_id", "sample_id"], "left_semi")
+    return revisions.exceedance_changes(updated, screening.screen(replaced, samples, guidelines), after)
+
+
 def redelivered_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Result keys delivered more than once, with value spread and arrival span."""
     good = up.good_lines(_parsed_uploads(spark, tables_dir))
@@ -487,14 +537,37 @@ def drop_column_rewrite_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(table)
 
 
-def column_defaults_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load samples from a source without sample_type; the table default fills it."""
+def load_samples(spark: SparkSession, source: DataFrame) -> DataFrame:
+    """Load samples into a new table; a column that the source lacks takes the table default."""
     db = _fresh_database(spark, "defaults")
-    source = read_table(spark, tables_dir, "samples").drop("sample_type")
     catalog.save_table(catalog.apply_defaults(source, "samples"), f"{db}.samples")
     return spark.table(f"{db}.samples")
 
 
+def load_measurements_csv(spark: SparkSession, samples_csv: str, results_csv: str) -> DataFrame:
+    """Load sample and result CSV files into new typed tables; return the loaded results with their samples.
+
+    Both files are read whole before anything is loaded, so a field that doesn't fit its
+    column's type raises and loads nothing.  Rows that break a table rule go to
+    ``samples_quarantine`` and ``results_quarantine`` beside the tables.
+    """
+    samples = materialize(load_csv_typed(spark, samples_csv, SAMPLES_SCHEMA), "samples_csv")
+    results = materialize(load_csv_typed(spark, results_csv, RESULTS_SCHEMA), "results_csv")
+    db = _fresh_database(spark, "measurements")
+    catalog.create_tables(spark, db)
+    quality.loadable_samples(samples).write.insertInto(f"{db}.samples")
+    loaded_samples = spark.table(f"{db}.samples")
+    quality.loadable_results(results, loaded_samples).write.insertInto(f"{db}.results")
+    loaded_results = spark.table(f"{db}.results")
+    # Loaded keys are unique in their files, so what is not loaded was refused.
+    refused = skew_split_join(results, loaded_results.select("result_id", "sample_id"), ["result_id", "sample_id"], "left_anti")
+    catalog.save_table(samples.join(loaded_samples, "sample_id", "left_anti"), f"{db}.samples_quarantine")
+    catalog.save_table(refused, f"{db}.results_quarantine")
+    return skew_split_join(loaded_results, loaded_samples, "sample_id", "inner").select(
+        *RESULTS_SCHEMA.fieldNames(), *[c for c in SAMPLES_SCHEMA.fieldNames() if c != "sample_id"]
+    )
+
+
 def sink_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exceedances written as a CSV folder (replacing it) and read back unchanged."""
     exc = _exceedances(spark, tables_dir)
@@ -510,27 +583,9 @@ def scan_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_csv(spark, path)
 
 
-DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
-
-
-def scan_jdbc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Screening over the three tables read back from a relational database.
-
-    The tables are first copied into an embedded in-memory Derby database
-    (shipped with Spark; no server, no port), then read whole in parallel
-    ranges and screened.  An in-memory Derby lives in one JVM, so this only
-    runs on a local session; on a cluster pass the URL of a shared database to
-    :func:`soilscreen.sources.jdbc.read_screening_tables_jdbc`.
-    """
-    url = f"jdbc:derby:memory:soilscreen_{uuid.uuid4().hex[:8]};create=true"
-    props = {"driver": DERBY_DRIVER}
-    for name in ["results", "samples", "guidelines"]:
-        df = read_table(spark, tables_dir, name)
-        # Derby's DOUBLE has no NaN; screening reads a NaN value as missing anyway.
-        doubles = [f.name for f in df.schema.fields if f.dataType.typeName() == "double"]
-        df = df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in doubles})
-        write_jdbc(df, url, name, mode="overwrite", properties=props)
-    return screening.exceedances(*read_screening_tables_jdbc(spark, url, props))
+def exceedances_from_database(spark: SparkSession, url: str, properties: dict[str, str]) -> DataFrame:
+    """Screening over the three tables of a relational database, read whole in parallel ranges."""
+    return screening.exceedances(*read_screening_tables_jdbc(spark, url, properties))
 
 
 # -- streaming ---------------------------------------------------------------------------------

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soilscreen import sqlref
 from soilscreen.functions import norm_key, stored_length
+from soilscreen.operators.samples import sample_duplicate_roots
 from soilscreen.plans.joins import skew_split_join
+from soilscreen.plans.lineage import materialize
 from soilscreen.sources.tables import MAX_LENGTHS, NOT_NULL, PRIMARY_KEYS
 
 FIRST_COLUMN = {"samples": "sample_id", "results": "result_id", "guidelines": "guideline_id"}
@@ -118,6 +120,38 @@ def validate_results(results: DataFrame, samples: DataFrame) -> DataFrame:
     return r.select("result_id", "sample_id", F.explode(reasons).alias("reason"))
 
 
+def rows_with_unique_key(df: DataFrame, key: list[str]) -> DataFrame:
+    """Rows whose key occurs once; a repeated key shrinks to one row per task before the shuffle."""
+    others = [c for c in df.columns if c not in key]
+    grouped = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"), F.any_value(F.struct(*others)).alias("_row"))
+    return grouped.where("_rows = 1").select(*[F.col(c if c in key else f"_row.{c}").alias(c) for c in df.columns])
+
+
+def _keeps_column_rules(table: str) -> Column:
+    """True for rows without a null or an overlong text where the table definition forbids one."""
+    given = [F.col(c).isNotNull() for c in NOT_NULL[table]]
+    short = [F.coalesce(stored_length(c) <= n, F.lit(True)) for c, n in MAX_LENGTHS[table].items()]
+    return reduce(lambda a, b: a & b, given + short)
+
+
+def loadable_samples(samples: DataFrame) -> DataFrame:
+    """Samples that keep every table rule, the original they name being loadable too.
+
+    A refused sample refuses its duplicates and theirs; samples that only point at each
+    other in a circle are loadable.
+    """
+    sound = materialize(rows_with_unique_key(samples, PRIMARY_KEYS["samples"]).where(_keeps_column_rules("samples")), "sound")
+    broken = sample_duplicate_roots(sound).where("status = 'broken'").select("sample_id")
+    return sound.join(broken, "sample_id", "left_anti").select(samples.columns)
+
+
+def loadable_results(results: DataFrame, loaded_samples: DataFrame) -> DataFrame:
+    """Results that keep every table rule and belong to a loaded sample."""
+    sound = rows_with_unique_key(results, PRIMARY_KEYS["results"]).where(_keeps_column_rules("results"))
+    known = skew_split_join(sound, loaded_samples.select("sample_id"), "sample_id", "left_semi", hot_source=results)
+    return known.select(results.columns)
+
+
 def samples_without_results(samples: DataFrame, results: DataFrame) -> DataFrame:
     """Samples with no lab result at all."""
     measured = results.select("sample_id").distinct()

@@ -29,6 +29,9 @@ from soilscreen.plans.joins import broadcast_if_bounded, skew_split_join
 # limit tables publish them.
 PH_RANGE_PARAMETERS = ("pH (in 0.01M CaCl2)",)
 
+# A result meets the limits that share these keys.
+SCREENING_KEYS = ["parameter", "soil_type", "land_use"]
+
 EXCEEDANCE_COLUMNS = [
     "sample_id",
     "sample_name",
@@ -119,7 +122,8 @@ def fails(value: Column, gmin: Column, gmax: Column, is_range: Column) -> Column
     return F.when(is_range, ranged).otherwise(F.coalesce(value > gmax, F.lit(False)))
 
 
-def _key_match(left: DataFrame, lim: DataFrame, keys: Iterable[str]) -> Column:
+def key_match(left: DataFrame, lim: DataFrame, keys: Iterable[str]) -> Column:
+    """Equal normalised keys, null matching null."""
     cond = None
     for k in keys:
         c = left[k].eqNullSafe(lim[f"g_{k}"])
@@ -154,12 +158,12 @@ def screen(
             .groupBy("g_parameter", "g_soil_type", "is_range")
             .agg(F.min("guideline_max").alias("guideline_max"), F.max("guideline_min").alias("guideline_min"))
         )
-        pre = _key_match(r, strictest, ["parameter", "soil_type"]) & fails(
+        pre = key_match(r, strictest, ["parameter", "soil_type"]) & fails(
             r["value"], strictest["guideline_min"], strictest["guideline_max"], strictest["is_range"]
         )
         r = r.join(strictest, pre, "left_semi")
     rs = attach_samples(r, samples, hot_source=results)
-    cond = _key_match(rs, lim, ["parameter", "soil_type", "land_use"])
+    cond = key_match(rs, lim, SCREENING_KEYS)
     if failing_only:
         cond = cond & fails(rs["value"], lim["guideline_min"], lim["guideline_max"], lim["is_range"])
         out = rs.join(lim, cond, "inner")
@@ -225,7 +229,7 @@ def unscreened_results(results: DataFrame, samples: DataFrame, guidelines: DataF
     """Results matching no limit at all, counted by their normalised keys."""
     lim = broadcast_if_bounded(limit_lookup(guidelines))
     rs = attach_samples(normalised_results(results), samples, hot_source=results)
-    cond = _key_match(rs, lim, ["parameter", "soil_type", "land_use"])
+    cond = key_match(rs, lim, SCREENING_KEYS)
     return (
         rs.join(lim, cond, "left_anti")
         .groupBy("parameter", "soil_type", "land_use")
@@ -260,7 +264,7 @@ def screen_all_land_uses(results: DataFrame, guidelines: DataFrame) -> DataFrame
     uses = [u.lower() for u in LAND_USES]
     lim = broadcast_if_bounded(limit_lookup(guidelines).where(F.col("g_land_use").isin(uses)))
     r = normalised_results(results)
-    pairs = r.join(lim, _key_match(r, lim, ["parameter", "soil_type"]), "left")
+    pairs = r.join(lim, key_match(r, lim, ["parameter", "soil_type"]), "left")
     screened = F.col("guideline_max").isNotNull() & F.col("value").isNotNull()
     failed = F.col("value") > F.col("guideline_max")
     aggs = []
@@ -323,9 +327,9 @@ def exceedances_converted_units(results: DataFrame, samples: DataFrame, guidelin
         v = converted(left["value"], left["result_units"], lim["guideline_units"])
         return F.coalesce(v > lim["guideline_max"], F.lit(False))
 
-    r = r.join(lim, _key_match(r, lim, ["parameter", "soil_type"]) & fails_converted(r), "left_semi")
+    r = r.join(lim, key_match(r, lim, ["parameter", "soil_type"]) & fails_converted(r), "left_semi")
     rs = attach_samples(r, samples, hot_source=results)
-    cond = _key_match(rs, lim, ["parameter", "soil_type", "land_use"]) & fails_converted(rs)
+    cond = key_match(rs, lim, SCREENING_KEYS) & fails_converted(rs)
     out = rs.join(lim, cond, "inner").withColumn(
         "converted_value", converted(F.col("value"), F.col("result_units"), F.col("guideline_units"))
     )
