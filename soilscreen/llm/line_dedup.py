@@ -1,11 +1,11 @@
 """Delete runs of lines that already stood earlier, with built-in column functions only.
 
 Hashing every line and comparing every run would move the whole corpus.
-Winnowing picks a guaranteed sample instead: of any ``run`` consecutive lines, the
-one with the smallest hash is a fingerprint, so two equal runs always pick the
+Winnowing picks a guaranteed sample instead: in every window of consecutive lines, the
+one with the smallest hash is a fingerprint, so two equal windows always pick the
 same line.  Fingerprints that occur once are dropped; around the others the
-matches are extended both ways by comparing the runs that contain them.  Runs
-that start at an earlier place too are deleted, and consecutive ones add up to
+matches are extended both ways by comparing the windows that contain them.  Windows
+that start at an earlier place too are deleted, and overlapping ones add up to
 the longest repeated passage.
 """
 
@@ -14,60 +14,76 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A passage counts from this many lines on, or from this many words on if it has fewer lines.
 RUN = 3
+WORDS = 50
 _BLANK = " \t\r\x0b\x0c"
 
 
-def _windows(items: Column, run: int) -> Column:
-    """Every run of lines: its hash, the line positions, and the hash of its smallest line (the last of equals)."""
+def _windows(items: Column, run: int, words: int) -> Column:
+    """Windows of ``run`` lines, or of fewer with ``words`` words, unless shorter windows cover all of their lines.
 
-    def window(i: Column) -> Column:
-        lines = F.slice(items, i + 1, run)
-        hashes = F.transform(lines, lambda x: x["hash"])
-        return F.struct(
-            F.xxhash64(hashes).alias("run_hash"),
+    Each has its hash, its line positions and its fingerprint: the smallest line hash with its position.
+    """
+
+    def wordy(start: Column, n: int) -> Column:
+        return F.aggregate(F.slice(items, start + 1, n), F.lit(0), lambda total, x: total + x["words"]) >= words
+
+    def window(start: Column, n: int) -> Column:
+        lines = F.slice(items, start + 1, n)
+        wanted = (start + n <= F.size(items)) & (F.lit(n == run) | wordy(start, n))
+        if n > 1:
+            wanted = wanted & ~(wordy(start, n - 1) & wordy(start + 1, n - 1))
+        found = F.struct(
+            F.xxhash64(F.transform(lines, lambda x: x["hash"])).alias("run_hash"),
             F.transform(lines, lambda x: x["line"]).alias("lines"),
-            F.array_min(hashes).alias("fingerprint"),
+            F.array_min(F.transform(lines, lambda x: F.struct(x["hash"], x["line"]))).alias("least"),
         )
+        return F.when(wanted, found)
+
+    def from_line(start: Column) -> Column:
+        return F.filter(F.array(*[window(start, n) for n in range(1, run + 1)]), lambda w: w.isNotNull())
 
-    count = F.size(items) - run + 1
-    return F.when(count > 0, F.transform(F.sequence(F.lit(0), F.greatest(count, F.lit(1)) - 1), window))
+    return F.when(F.size(items) > 0, F.flatten(F.transform(F.sequence(F.lit(0), F.size(items) - 1), from_line)))
 
 
-def repeated_lines(docs: DataFrame, run: int = RUN) -> DataFrame:
+def repeated_lines(docs: DataFrame, run: int = RUN, words: int = WORDS) -> DataFrame:
     """(doc_id, text_hash, lines): positions of the lines to delete, for documents that have any.
 
     Places are ordered by ``doc_id`` (null first), text and line.
     """
-    line_items = F.transform(
-        F.split("text", "\n"), lambda x, i: F.struct(F.xxhash64(F.btrim(x, F.lit(_BLANK))).alias("hash"), i.alias("line"), (F.btrim(x, F.lit(_BLANK)) == "").alias("blank"))
-    )
-    items = F.filter(line_items, lambda x: ~x["blank"])
+
+    def item(line: Column, position: Column) -> Column:
+        bare = F.btrim(line, F.lit(_BLANK))
+        n_words = F.regexp_count(bare, F.lit(f"[^{_BLANK}]+"))
+        return F.struct(F.xxhash64(bare).alias("hash"), position.alias("line"), n_words.alias("words"))
+
+    items = F.filter(F.transform(F.split("text", "\n"), item), lambda x: x["words"] > 0)
     runs = (
         docs.select("doc_id", F.xxhash64("text").alias("text_hash"), items.alias("items"))
-        .select("doc_id", "text_hash", F.explode(_windows(F.col("items"), run)).alias("w"))
-        .select("doc_id", "text_hash", "w.run_hash", "w.lines", "w.fingerprint")
+        .select("doc_id", "text_hash", F.explode(_windows(F.col("items"), run, words)).alias("w"))
+        .select("doc_id", "text_hash", "w.run_hash", "w.lines", F.col("w.least.hash").alias("fingerprint"), F.col("w.least.line").alias("at"))
     )
+    # A fingerprint is one selected line, however many windows it stands for.
+    chosen = F.struct("doc_id", "text_hash", "at")
+    shared = runs.groupBy("fingerprint").agg(F.min(chosen).alias("_a"), F.max(chosen).alias("_b")).where("_a <> _b")
+    matched = runs.join(shared.select("fingerprint"), "fingerprint").drop("fingerprint", "at")
     place = F.struct("doc_id", "text_hash", F.col("lines")[0])
-    # A fingerprint is one selected line, however many runs it stands for.
-    shared = runs.groupBy("fingerprint").agg(F.min(place).alias("_a"), F.max(place).alias("_b")).where("_a <> _b")
-    matched = runs.join(shared.select("fingerprint"), "fingerprint")
     first = matched.groupBy("run_hash").agg(F.min(place).alias("_first"), F.max(place).alias("_last")).where("_first < _last")
     later = matched.join(first, "run_hash").where(place > F.col("_first"))
     return later.groupBy("doc_id", "text_hash").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines"))
 
 
-def delete_repeated_lines(docs: DataFrame, run: int = RUN) -> DataFrame:
+def delete_repeated_lines(docs: DataFrame, run: int = RUN, words: int = WORDS) -> DataFrame:
     """``docs`` with all columns, and the text without the lines that an earlier run already has.
 
-    A line goes when it lies in a run of ``run`` consecutive lines that also starts at
-    an earlier place: in a document with a smaller ``doc_id`` or higher up in the
-    same text.  Blank lines neither count nor go, and white space around a line
-    makes no difference.  Shorter texts stay as they are, as do null and empty
-    ones; a text all of whose lines repeat becomes empty.  Rows equal in ``doc_id``
+    A line goes when it lies in a run of ``run`` consecutive lines, or of fewer that have
+    ``words`` words together, that also starts at an earlier place: in a document with a
+    smaller ``doc_id`` or higher up in the same text.  Blank lines neither count nor go,
+    and white space around a line makes no difference.  Null and empty texts stay as they are; a text all of whose lines repeat becomes empty.  Rows equal in ``doc_id``
     and text are one document and get the same text; a null ``doc_id`` sorts first.
     """
-    gone = repeated_lines(docs, run).select(
+    gone = repeated_lines(docs, run, words).select(
         F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), F.col("lines").alias("_lines")
     )
     whole = docs.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"))
