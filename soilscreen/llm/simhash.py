@@ -77,7 +77,8 @@ def block_masks(blocks: int, max_bits: int) -> list[int]:
 
 def close_forest(values: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Edges that connect the same values as all pairs within ``max_bits`` would, at most one per value."""
-    left = np.unique(values)
+    # Bits of a signed number are counted on its absolute value, so the comparison is unsigned.
+    left = np.unique(values).view(np.uint64)
     children, parents = [], []
     while len(left):
         reached, left = [left[0]], left[1:]
@@ -89,8 +90,8 @@ def close_forest(values: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndar
                 children.append(found)
                 parents.append(np.full(len(found), node))
                 reached.extend(found)
-    empty = np.zeros(0, values.dtype)
-    return np.concatenate([empty, *children]), np.concatenate([empty, *parents])
+    empty = np.zeros(0, np.uint64)
+    return np.concatenate([empty, *children]).view(np.int64), np.concatenate([empty, *parents]).view(np.int64)
 
 
 def close_links(distinct: DataFrame, max_bits: int = 4, blocks: int = BLOCKS, tile: int = TILE) -> DataFrame:

@@ -75,6 +75,12 @@ def test_forest_has_one_edge_per_reached_value():
     assert sorted(zip(a.tolist(), b.tolist())) == [(1, 0), (3, 1), (7, 3), ((3 << 40) + 1, 3 << 40)]
 
 
+def test_the_highest_bit_counts_as_one():
+    top = -(1 << 63)
+    a, b = simhash.close_forest(np.array([0, top | 1, -1, (1 << 62) - 1]), 2)
+    assert sorted(map(sorted, zip(a.tolist(), b.tolist()))) == [[top | 1, 0], [-1, (1 << 62) - 1]]
+
+
 def test_odd_rows_and_empty_table(odd_docs, make_docs):
     rows = simhash.near_duplicates(odd_docs).collect()
     assert len(rows) == odd_docs.count()
