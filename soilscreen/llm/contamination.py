@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from soilscreen.llm.text_arrays import (
     ALNUM,
@@ -34,7 +35,8 @@ from soilscreen.llm.text_arrays import (
 )
 
 # Most text of test items (bytes) that is sent to the tasks at once; more items take more passes.
-BLOCK_BYTES = 32 << 20
+# In a task the items take some 40 times as much memory, as every shingle keeps its words.
+BLOCK_BYTES = 8 << 20
 
 
 class Item(NamedTuple):
@@ -137,6 +139,7 @@ def find_contamination(
     """
     kinds = f"doc_id {id_type(docs)}, item_id {benchmark.schema['item_id'].dataType.simpleString()}, containment double"
     context = docs.sparkSession.sparkContext
+    item_type = to_arrow_type(benchmark.schema["item_id"].dataType)
     found = docs.sparkSession.createDataFrame([], kinds)
     for sketches in _item_blocks(benchmark, shingle, containment, block_bytes):
         shared = context.broadcast(sketches)
@@ -149,7 +152,7 @@ def find_contamination(
                         ids.append(batch.column("doc_id")[texts.rows.start + row].as_py())
                         items.append(item)
                         shares.append(share)
-                columns = [pa.array(ids, batch.schema.field("doc_id").type), pa.array(items), pa.array(shares, pa.float64())]
+                columns = [pa.array(ids, batch.schema.field("doc_id").type), pa.array(items, item_type), pa.array(shares, pa.float64())]
                 if ids:
                     yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "containment"])
 

@@ -80,7 +80,8 @@ def delete_repeated_lines(docs: DataFrame, run: int = RUN, words: int = WORDS) -
     A line goes when it lies in a run of ``run`` consecutive lines, or of fewer that have
     ``words`` words together, that also starts at an earlier place: in a document with a
     smaller ``doc_id`` or higher up in the same text.  Blank lines neither count nor go,
-    and white space around a line makes no difference.  Null and empty texts stay as they are; a text all of whose lines repeat becomes empty.  Rows equal in ``doc_id``
+    and white space around a line makes no difference.  Null and empty texts stay as
+    they are; a text all of whose lines repeat becomes empty.  Rows equal in ``doc_id``
     and text are one document and get the same text; a null ``doc_id`` sorts first.
     """
     gone = repeated_lines(docs, run, words).select(

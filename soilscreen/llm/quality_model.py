@@ -117,7 +117,7 @@ def fit_quality_model(training: DataFrame, max_rows: int = MAX_TRAINING_ROWS, se
     centre, scale = np.array([r[1] for r in spread]), np.array([max(r[2], 1e-6) for r in spread])
     directions = rng.normal(0, 1 / np.sqrt(len(centre)), (len(centre), FOURIER_FEATURES))
     phases = rng.uniform(0, 2 * np.pi, FOURIER_FEATURES)
-    model = QualityModel(centre, scale, directions, phases, np.zeros(FOURIER_FEATURES + 1), np.zeros(1), np.zeros(1))
+    model = QualityModel(centre, scale, directions, phases, np.zeros(FOURIER_FEATURES + 1), np.zeros(0), np.zeros(0))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = FOURIER_FEATURES + 1
@@ -150,7 +150,7 @@ def _scored(rows: DataFrame, model: QualityModel, keep: list[str], kinds: str) -
                 raw = _features(_matrix(batch.column("statistics")), own) @ own.weights
             else:
                 raw = np.zeros(batch.num_rows)
-            if own.calibrated.any():
+            if len(own.calibrated):
                 raw = np.interp(np.clip(raw, -1, 2), own.raw, own.calibrated)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), pa.array(raw)], [*keep, "score"])
 

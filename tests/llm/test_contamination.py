@@ -43,6 +43,8 @@ def test_odd_rows_and_empty_tables(spark, odd_docs, make_docs):
     benchmark = spark.createDataFrame([(1, "same words again same words again"), (2, "one two three four")], "item_id long, text string")
     rows = contamination.find_contamination(odd_docs, benchmark).collect()
     assert sorted((r.doc_id, r.item_id) for r in rows) == [(6, 1), (6, 1)]
+    unnamed = benchmark.selectExpr("cast(null as int) as item_id", "text")
+    assert [r.item_id for r in contamination.find_contamination(odd_docs, unnamed).collect()] == [None, None]
     assert contamination.find_contamination(odd_docs, benchmark.limit(0)).count() == 0
     assert contamination.drop_contaminated(odd_docs, benchmark.limit(0)).count() == odd_docs.count()
     assert contamination.find_contamination(make_docs([]), benchmark).count() == 0
