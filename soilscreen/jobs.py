@@ -461,7 +461,7 @@ def load_results_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = materialize(_parsed_uploads(spark, tables_dir), "parsed_uploads")
     catalog.save_table(up.accepted_deliveries(parsed), staging)
     accepted = spark.table(staging)
-    catalog.append_validated(spark, table, accepted.select(*RESULTS_SCHEMA.fieldNames()), lambda df: df.limit(0))
+    accepted.select(*spark.table(table).columns).write.insertInto(table)
     return accepted
 
 

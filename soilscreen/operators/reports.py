@@ -156,7 +156,8 @@ def location_risk_summary(exceedances_with_location: DataFrame) -> DataFrame:
             F.max(_unrounded_ratio()).alias("max_exceedance_ratio"),
         )
     )
-    ranked = descending_rank(agg, "fail_count", "rank")
+    # Written first, as the ranks and the rows that get them both read the counts.
+    ranked = descending_rank(materialize(agg, "location-counts"), "fail_count", "rank")
     return ranked.select("location", "failing_samples", "fail_count", "max_exceedance_ratio", "rank")
 
 
