@@ -65,11 +65,15 @@ mpl-1.1 | mozilla | mozilla public license V1 1
 mpl-2.0 | mozilla | mozilla public license V2 0
 epl-1.0 | eclipse | eclipse public license V1 0
 epl-2.0 | eclipse | eclipse public license V2 0
-cddl-1.0 | cddl | (?:common development and distribution license |cddl )V1 0
-cddl-1.1 | cddl | (?:common development and distribution license |cddl )V1 1
+cddl-1.0 | distribution | common development and distribution license V1 0
+cddl-1.0 | cddl | cddl V1 0
+cddl-1.1 | distribution | common development and distribution license V1 1
+cddl-1.1 | cddl | cddl V1 1
 cpl-1.0 | common | common public license V1 0
-eupl-1.1 | eupl | (?:european union public licen[sc]e |eupl )V1 1
-eupl-1.2 | eupl | (?:european union public licen[sc]e |eupl )V1 2
+eupl-1.1 | european | european union public licen[sc]e V1 1
+eupl-1.1 | eupl | eupl V1 1
+eupl-1.2 | european | european union public licen[sc]e V1 2
+eupl-1.2 | eupl | eupl V1 2
 cecill-2.1 | cecill | cecill V2 1
 artistic-1.0 | artistic | artistic license V1 0
 artistic-2.0 | artistic | artistic license V2 0
@@ -129,8 +133,9 @@ agpl | agpl | agpl(?: licen[sc]ed?)?
 gfdl | documentation | (?:gnu )?free documentation licen[sc]e
 apache | apache | apache (?:software )?licen[sc]ed?
 apache | asl | asl 2 0
-mit | mit | (?:mit|expat|x11) licen[sc]ed?
+mit | mit | mit licen[sc]ed?
 mit | expat | expat licen[sc]ed?
+mit | x11 | x11 licen[sc]ed?
 isc | isc | isc licen[sc]ed?
 bsd | bsd | bsd (?:style )?licen[sc]ed?
 mpl | mozilla | mozilla public licen[sc]e

@@ -45,6 +45,9 @@ def test_phrases_are_found_wherever_they_stand(make_docs):
         ("Permission is hereby granted, free of charge, to any person obtaining a copy", "mit"),
         ("Copyright (c) 2020 Someone. All rights reserved.", "all-rights-reserved,copyright-notice"),
         ("licensed under the frobnicate terms", "other-license"),
+        ("Common Development and Distribution License 1.0", "cddl-1.0"),
+        ("under the European Union Public Licence v1.2", "eupl-1.2"),
+        ("the X11 license", "mit"),
         ("the committee permitted a public meeting", ""),
     ],
 )
@@ -60,7 +63,7 @@ def _matches(rule):
     return st.tuples(st.just(rule), st.from_regex(rule.pattern, fullmatch=True, alphabet="abcdefghijklmnopqrstuvwxyz0123456789 "))
 
 
-@settings(max_examples=150, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=1000, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.sampled_from(license_rules.license_rules()).flatmap(_matches))
 def test_every_match_passes_the_filters_before_it(example):
     rule, text = example
