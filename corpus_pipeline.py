@@ -20,7 +20,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Delete runs of lines that stood earlier; every document stays, with the length of what is left."""
+    """Delete lines that stood earlier; every document stays, with the length of what is left."""
     left = line_dedup.delete_repeated_lines(docs)
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 

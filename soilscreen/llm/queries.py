@@ -71,7 +71,7 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the runs of lines that stood earlier in the corpus."""
+    """Every document without the lines that stood earlier in the corpus."""
     return line_dedup.delete_repeated_lines(_documents(spark, tables_dir))
 
 
