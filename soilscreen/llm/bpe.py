@@ -47,7 +47,7 @@ class Vocabulary(NamedTuple):
     special: dict[str, int]
 
 
-def _byte_characters() -> list[str]:
+def byte_characters() -> list[str]:
     """The printable character that stands for each byte: itself where printable, else the next from U+0100 on."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     others = iter(range(0x100, 0x200))
@@ -77,7 +77,7 @@ def load_vocabulary(path: str) -> Vocabulary:
     np.minimum.at(lowest, left, np.arange(len(merges)))
     np.minimum.at(lowest, right, np.arange(len(merges)))
     pattern = stored["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-    characters = _byte_characters()
+    characters = byte_characters()
     return Vocabulary(
         tokens=tokens,
         inner=np.array([ids[c] for c in characters]),

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from soilscreen.llm import (
     bpe,
     contamination,
+    lexical_search,
     license_scan,
     line_dedup,
+    packing,
+    periodic_runs,
     quality_model,
     quality_rules,
     repeated_passages,
@@ -106,3 +109,40 @@ def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     known = _table(spark, tables_dir, "labels").where(~held_out)
     found = quality_model.score_quality(_documents(spark, tables_dir), known)
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return lexical_search.search(_documents(spark, tables_dir), _table(spark, tables_dir, "benchmark"), k=10)
+
+
+def periodic_run_summary(docs: DataFrame) -> DataFrame:
+    """Per document: how many stretches repeat themselves, the longest one, and digests of all runs and of the text without them."""
+    found = periodic_runs.collapse_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length, (-r.start).alias("start"), (-r.period).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    listed = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    return found.withColumn("_longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("_longest.start")).alias("start"),
+        F.col("_longest.length").alias("length"),
+        (-F.col("_longest.period")).alias("period"),
+        F.floor(1000 * F.col("_longest.length") / -F.col("_longest.period")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents cut and packed into training sequences of at most 2048 tokens: one row per piece, with its place."""
+    found = packing.pack_documents(_documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"))
+    return found.select(
+        "doc_id",
+        "start",
+        (F.octet_length("tokens") / 4).cast("long").alias("length"),
+        F.crc32("tokens").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
