@@ -22,9 +22,9 @@ from soilscreen.sources import catalog, uploads as up
 from soilscreen.sources.csv import load_csv_typed, read_csv, scan_csv, sink_csv
 from soilscreen.sources.jdbc import read_screening_tables_jdbc
 from soilscreen.sources.tables import (
-    RESULT_UPLOADS_SCHEMA,
     RESULTS_SCHEMA,
     SAMPLES_SCHEMA,
+    SCHEMAS,
     read_screening_tables,
     read_table,
 )
@@ -595,8 +595,8 @@ def exceedances_from_database(spark: SparkSession, url: str, properties: dict[st
 FILES_PER_BATCH = 32
 
 
-def _stream_of(spark: SparkSession, tables_dir: str, name: str, schema, files_per_trigger: int = FILES_PER_BATCH):
-    return streams.read_stream(spark, tables_dir, schema, files_per_trigger, glob=f"{name}.parquet")
+def _stream_of(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return streams.read_table_stream(spark, tables_dir, name, SCHEMAS[name], FILES_PER_BATCH)
 
 
 def streaming_exceedances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -604,7 +604,7 @@ def streaming_exceedances_job(spark: SparkSession, tables_dir: str) -> DataFrame
     checkpoint_root(spark)
     out, cp = work_path(spark, "stream_exceedances"), work_path(spark, "stream_exceedances_cp")
     _, samples, guidelines = _tables(spark, tables_dir)
-    streams.screen_stream(_stream_of(spark, tables_dir, "results", RESULTS_SCHEMA), samples, guidelines, out, cp)
+    streams.screen_stream(_stream_of(spark, tables_dir, "results"), samples, guidelines, out, cp)
     return spark.read.parquet(out)
 
 
@@ -612,7 +612,7 @@ def streaming_fail_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame
     """Running failure counts per parameter kept in streaming state, newest counts read back."""
     out, cp = work_path(spark, "stream_counts"), work_path(spark, "stream_counts_cp")
     _, samples, guidelines = _tables(spark, tables_dir)
-    streams.fail_counts_stream(_stream_of(spark, tables_dir, "results", RESULTS_SCHEMA), samples, guidelines, out, cp)
+    streams.fail_counts_stream(_stream_of(spark, tables_dir, "results"), samples, guidelines, out, cp)
     return streams.latest_counts(spark, out)
 
 
@@ -620,12 +620,12 @@ def streaming_upload_ingest_job(spark: SparkSession, tables_dir: str) -> DataFra
     """Upload lines ingested as a stream: good lines to a results sink, bad lines to quarantine."""
     good, bad = work_path(spark, "ingest_results"), work_path(spark, "ingest_quarantine")
     cp = work_path(spark, "ingest_cp")
-    streams.upload_ingest_stream(_stream_of(spark, tables_dir, "result_uploads", RESULT_UPLOADS_SCHEMA), good, bad, cp)
+    streams.upload_ingest_stream(_stream_of(spark, tables_dir, "result_uploads"), good, bad, cp)
     return spark.read.parquet(good).drop(streams.BATCH_ID)
 
 
 def daily_upload_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily upload volume in event-time windows over a stream that includes late files."""
     out, cp = work_path(spark, "daily_volume"), work_path(spark, "daily_volume_cp")
-    streams.daily_volume_stream(_stream_of(spark, tables_dir, "result_uploads", RESULT_UPLOADS_SCHEMA), out, cp)
+    streams.daily_volume_stream(_stream_of(spark, tables_dir, "result_uploads"), out, cp)
     return streams.daily_totals(spark, out)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+
+from soilscreen import jobs
 from soilscreen.operators import reports, screening
 from soilscreen.sources import uploads as up
 from soilscreen.sources.tables import RESULT_UPLOADS_SCHEMA, RESULTS_SCHEMA, read_screening_tables, read_table
@@ -90,3 +93,22 @@ def test_sinks_read_back_when_nothing_arrived(spark, tmp_path):
     daily, dcp = str(tmp_path / "daily"), str(tmp_path / "dcp")
     streams.daily_volume_stream(streams.read_stream(spark, str(landing), RESULT_UPLOADS_SCHEMA), daily, dcp)
     assert streams.daily_totals(spark, daily).count() == 0
+
+
+@pytest.fixture(scope="module")
+def folder_tables(spark, odd_dir, tmp_path_factory):
+    """The odd tables as Spark writes them: a folder of several files each."""
+    root = str(tmp_path_factory.mktemp("folder-tables"))
+    for name in ("results", "samples", "guidelines", "result_uploads"):
+        read_table(spark, odd_dir, name).repartition(3).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+@pytest.mark.parametrize(
+    "job",
+    [jobs.streaming_exceedances_job, jobs.streaming_fail_counts_job, jobs.streaming_upload_ingest_job, jobs.daily_upload_volume_job],
+)
+def test_tables_stored_as_files_and_as_folders_stream_alike(spark, odd_dir, folder_tables, job):
+    from_file, from_folder = job(spark, odd_dir).collect(), job(spark, folder_tables).collect()
+    assert from_file
+    assert_same_rows([tuple(r) for r in from_folder], [tuple(r) for r in from_file])
