@@ -13,7 +13,20 @@ import numpy as np
 
 from soilscreen.llm.text_statistics import Lines
 
-FEATURES = ("constant", "symbols", "upper case", "exclamations", "repeated words", "earlier copy", "short line")
+FEATURES = (
+    "constant",
+    "symbols",
+    "upper case",
+    "exclamations",
+    "repeated words",
+    "earlier copy",
+    "under 4 words",
+    "under 12 words",
+    "over 30 words",
+    "no sentence end",
+    "address",
+    "under 12 words, first or last of several lines",
+)
 
 
 class LineField(NamedTuple):
@@ -26,6 +39,9 @@ class LineField(NamedTuple):
 def line_features(lines: Lines) -> np.ndarray:
     """One row of feature values, each between 0 and 1, per line."""
     words = np.maximum(lines.n_words, 1)
+    outer = np.zeros(len(words), bool)
+    several = np.diff(lines.first) > 2
+    outer[lines.first[:-1][several]] = outer[lines.first[1:][several] - 1] = True
     return np.column_stack(
         (
             np.ones(len(words)),
@@ -35,6 +51,11 @@ def line_features(lines: Lines) -> np.ndarray:
             lines.repeated / words,
             lines.later_copy,
             lines.n_words < 4,
+            lines.n_words < 12,
+            lines.n_words > 30,
+            ~lines.sentence_end,
+            lines.addresses > 0,
+            outer & (lines.n_words < 12),
         )
     )
 
@@ -107,7 +128,9 @@ def fit_line_field(
         for features, labels in texts:
             content, equal = _expected(features @ weights, same)
             slope += (labels - content) @ features
-            same_slope += float(np.sum(labels[1:] == labels[:-1])) - equal
+            # A text of one label shows nothing of where labels change.
+            if labels.min() < labels.max():
+                same_slope += float(np.sum(labels[1:] == labels[:-1])) - equal
         weights = weights + rate * slope / n_lines
         same += rate * same_slope / n_lines
     return LineField(tuple(round(float(w), 2) for w in weights), round(same, 2))

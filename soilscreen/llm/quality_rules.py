@@ -16,9 +16,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MIN_CONTENT_SHARE = 0.5
 
-# Fitted with fit_line_field on the lines of 400 labelled documents, each line
-# taking its document's quality label.
-CONTENT_LINES = LineField((0.85, -2.69, -0.57, -0.47, -1.33, 0.44, 0.03), 3.96)
+# Fitted with line_training.fit_on_samples on web pages and on documents labelled by quality.
+CONTENT_LINES = LineField((0.94, -2.72, -0.91, -1.18, 0.38, -0.29, -1.1, -0.28, 0.66, -1.08, -2.74, -2.17), 1.08)
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 

@@ -28,6 +28,7 @@ UPPER = _members("ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 LETTERS = UPPER | _members("abcdefghijklmnopqrstuvwxyz")
 DIGITS = _members("0123456789")
 STOPS = _members(".,;:?")
+SENTENCE_ENDS = _members(".!?:;\"')")
 REPEAT_WINDOW = 3
 
 
@@ -41,6 +42,8 @@ class Lines(NamedTuple):
     shouts: np.ndarray
     repeated: np.ndarray
     later_copy: np.ndarray
+    sentence_end: np.ndarray
+    addresses: np.ndarray
     first: np.ndarray
 
 
@@ -93,6 +96,11 @@ def measure(texts: Texts) -> Statistics:
 
     symbol, upper, letter = SYMBOLS[texts.data], UPPER[texts.data], LETTERS[texts.data]
     shout = texts.data == ord("!")
+    # Dots between letters stand in addresses of sites and files.
+    inner_dot = np.zeros(len(texts.data), bool)
+    inner_dot[1:-1] = (texts.data[1:-1] == ord(".")) & letter[:-2] & letter[2:]
+    inner_dot[texts.offsets[1:][texts.offsets[1:] > 0] - 1] = False
+    last_byte = words.end[np.maximum(last_word, 1) - 1] - 1 if len(words.end) else np.zeros(0, np.int64)
     lines = Lines(
         n_words=last_word - first_word,
         symbols=in_lines(symbol, line_start, line_end),
@@ -101,6 +109,8 @@ def measure(texts: Texts) -> Statistics:
         shouts=in_lines(shout, line_start, line_end),
         repeated=in_lines(repeated, first_word, last_word),
         later_copy=later_copy,
+        sentence_end=(last_word > first_word) & (SENTENCE_ENDS[texts.data[last_byte]] if len(last_byte) else False),
+        addresses=in_lines(inner_dot, line_start, line_end),
         first=np.concatenate(([0], np.cumsum(line_count))),
     )
     characters = in_lines((texts.data & 0xC0) != 0x80, words.start, words.end)
