@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from soilscreen.llm import (
     simhash,
     token_counts,
 )
-from soilscreen.session import work_path
+from soilscreen.session import checkpoint_root
 
 SHARDS = 40
 
@@ -84,8 +85,12 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents in 40 shards of nearly equal bytes, each numbered within its shard."""
-    found = sharding.assign_shards(_documents(spark, tables_dir), work_path(spark, "shard-map"), SHARDS)
+    """All documents in 40 shards of nearly equal bytes, each numbered within its shard.
+
+    The map from slots to shards is kept for each folder of tables, so a later run edits it and moves few documents.
+    """
+    folder = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    found = sharding.assign_shards(_documents(spark, tables_dir), f"{checkpoint_root(spark)}/shard-maps/{folder}", SHARDS)
     return found.select(
         "doc_id",
         "size",

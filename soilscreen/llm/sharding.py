@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SLOTS = 4096
-_MAP_SCHEMA = "version int, virtual_slot int, shard int, bytes long, n_rows long, first_position long"
+_MAP_SCHEMA = "virtual_slot int, shard int, bytes long, n_rows long, first_position long"
 
 
 class Slot(NamedTuple):
@@ -65,18 +65,21 @@ def rebalance(current: dict[int, int], sizes: dict[int, Slot], shards: int, slot
 
 
 def store_map(spark: SparkSession, path: str, version: int, slot_map: dict[int, int], sizes: dict[int, Slot]) -> None:
-    """Append one version of the map, with each slot's first position in its shard."""
+    """Store one version of the map in a folder of its own, with each slot's first position in its shard.
+
+    Fails if that version exists, so of two runs at once only one can edit the map.
+    """
     rows, filled = [], {}
     for slot, shard in sorted(slot_map.items()):
         held = sizes.get(slot, Slot(0, 0))
-        rows.append((version, slot, shard, held.bytes, held.n_rows, filled.get(shard, 0)))
+        rows.append((slot, shard, held.bytes, held.n_rows, filled.get(shard, 0)))
         filled[shard] = filled.get(shard, 0) + held.n_rows
-    spark.createDataFrame(rows, _MAP_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+    spark.createDataFrame(rows, _MAP_SCHEMA).coalesce(1).write.parquet(f"{path}/version={version}")
 
 
 def load_map(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
     """One version of the stored map, by default the latest."""
-    stored = spark.read.schema(_MAP_SCHEMA).parquet(path)
+    stored = spark.read.schema(f"{_MAP_SCHEMA}, version int").parquet(path)
     version = stored.agg(F.max("version")).first()[0] if version is None else version
     return stored.where(F.col("version") == version)
 
