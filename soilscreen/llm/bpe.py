@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from soilscreen.llm.text_arrays import id_type, text_slices
 
@@ -29,6 +30,8 @@ from soilscreen.llm.text_arrays import id_type, text_slices
 GATHERED_BYTES = 24 << 20
 WORD_END = "</w>"
 _SEPARATORS = re.compile("[\x1c-\x1f]")
+# Python and the library know different versions of Unicode, which disagree on marks and on characters new to one of them.
+_RECENT = regex.compile(r"[\p{M}\p{Cn}]")
 
 
 class Vocabulary(NamedTuple):
@@ -88,7 +91,7 @@ def load_vocabulary(path: str) -> Vocabulary:
         pair_keys=keys[order],
         pair_ranks=order,
         at_once=lowest[merged] > np.arange(len(merges)),
-        word_pattern=pattern.replace(r"\s", r"\p{White_Space}"),
+        word_pattern=pattern,
         special=special,
     )
 
@@ -181,11 +184,18 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.find_words = regex.compile(vocabulary.word_pattern).findall
+        self.find_words = regex.compile(vocabulary.word_pattern.replace(r"\s", r"\p{White_Space}")).findall
+        self.normalise = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]).normalize_str
+        self.split_words = pre_tokenizers.Split(Regex(vocabulary.word_pattern), "removed", invert=True).pre_tokenize_str
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")").split
 
-    def _chunks(self, text: str) -> list[str]:
-        """The text between white space, normalised; no word reaches across white space."""
+    def _chunks(self, text: str) -> list[str] | list[tuple[str]]:
+        """The text between white space, normalised; no word reaches across white space.
+
+        A text with characters that Unicode versions treat differently is left to the library, which gives single words.
+        """
+        if not text.isascii() and _RECENT.search(text):
+            return [(word,) for word, _ in self.split_words(self.normalise(text))]
         # Each capital sigma becomes a plain small one; str.lower() would pick another at a word's end.
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         # str.split() also breaks at these four control characters, which belong to words here.
@@ -205,7 +215,7 @@ class Encoder:
             else:
                 found = list(map(codes.__getitem__, self._chunks(text)))
             rows.append(np.array(found, np.int32))
-        words = [self.find_words(chunk) for chunk in codes]
+        words = [chunk if isinstance(chunk, tuple) else self.find_words(chunk) for chunk in codes]
         edges = np.concatenate(([0], np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))))
         ids, first = encode_words(list(chain.from_iterable(words)), self.vocabulary)
         first = first[edges]

@@ -27,7 +27,10 @@ TEXTS = [
 def texts():
     rng = random.Random(6)
     letters = "aabcdeefghiijklmnoopqrstuuvwxyzé'1. \n"
-    return [*TEXTS, *("".join(rng.choices(letters, k=rng.randint(0, 300))) for _ in range(200))]
+    # Marks, and characters that only recent versions of Unicode know.
+    recent = [chr(c) for c in (0x0898, 0x088F, 0x1AC7, 0x1C89, 0x0301, 0x0327, 0xA7CB, 0x10D4A)]
+    mixed = ["".join(rng.choices([*"aeSΣ1. ", *recent, *map(chr, range(0x900, 0x990))], k=40)) for _ in range(200)]
+    return [*TEXTS, *mixed, *("".join(rng.choices(letters, k=rng.randint(0, 300))) for _ in range(200))]
 
 
 def test_documents_encode_and_decode_as_the_library_does(make_docs, texts):
