@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soilscreen.operators import guidelines as gl
-from soilscreen.operators import quality, reports, revisions, samples as sa, screening, severity, statistics
+from soilscreen.operators import names, quality, reports, revisions, samples as sa, screening, series, severity, statistics
 from soilscreen.plans.joins import skew_split_join
 from soilscreen.plans.lineage import materialize
 from soilscreen.session import checkpoint_root, work_path
@@ -27,6 +27,7 @@ from soilscreen.sources.tables import (
     SCHEMAS,
     read_screening_tables,
     read_table,
+    table_path,
 )
 from soilscreen.streaming import jobs as streams
 
@@ -434,6 +435,31 @@ def approx_concentration_quantiles_job(spark: SparkSession, tables_dir: str) ->
     return statistics.approx_concentration_quantiles(read_table(spark, tables_dir, "results"))
 
 
+def nondetect_adjusted_mean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and median per parameter and unit that don't take values below detection at face value."""
+    return statistics.nondetect_adjusted_mean(read_table(spark, tables_dir, "results"))
+
+
+def location_trend_test_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each parameter rises or falls over time at each location, beyond what chance explains."""
+    results, samples, _ = _tables(spark, tables_dir)
+    places = samples.select("sample_id", "location", "collection_date").where("location is not null and collection_date is not null")
+    measured = results.select("sample_id", "parameter", "units", "concentration_value")
+    return series.location_trends(skew_split_join(measured, places, "sample_id", "inner", hot_source=results))
+
+
+def exceedance_episodes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every unbroken run of failing days per location and parameter: when it began and ended, and how bad it got."""
+    screened = screening.screen(*_tables(spark, tables_dir), failing_only=False)
+    return series.exceedance_episodes(screened.where(F.col("guideline_max").isNotNull() & F.col("value").isNotNull()))
+
+
+def parameter_name_suggestions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The limit names that misspelt parameters of results and limit revisions were probably meant for."""
+    used = [read_table(spark, tables_dir, "results"), spark.read.parquet(table_path(tables_dir, "guideline_revisions"))]
+    return names.parameter_name_suggestions(used, read_table(spark, tables_dir, "guidelines"))
+
+
 # -- uploads ---------------------------------------------------------------------------
 
 

@@ -99,14 +99,15 @@ def check_self_reference(samples: DataFrame) -> DataFrame:
 def validate_results(results: DataFrame, samples: DataFrame) -> DataFrame:
     """Every broken rule of every stored result row, with a reason code."""
     ids = samples.select("sample_id").distinct().withColumn("_known", F.lit(True))
-    # Keys held by two or more rows: a partial aggregate, joined back with hot
-    # keys salted over many tasks (a window would put a hot key's rows in one task).
-    repeated = (
+    # Keys held by two or more rows: a partial aggregate, written once to be counted and joined back with
+    # hot keys salted over many tasks (a window would put a hot key's rows in one task).
+    repeated = materialize(
         results.groupBy("result_id", "sample_id")
         .agg(F.count(F.lit(1)).alias("_key_rows"))
-        .where(F.col("_key_rows") >= 2)
+        .where(F.col("_key_rows") >= 2),
+        "repeated-keys",
     )
-    r = skew_split_join(results, repeated, ["result_id", "sample_id"], how="left")
+    r = skew_split_join(results, repeated, ["result_id", "sample_id"], how="left", hot_source=results)
     r = skew_split_join(r, ids, "sample_id", how="left")
     checks = [
         ("parameter_null", F.col("parameter").isNull()),

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from soilscreen import sqlref
 from soilscreen.functions import nan_to_null, norm_key
 from soilscreen.plans.joins import broadcast_if_bounded
-from soilscreen.plans.lineage import materialize
+from soilscreen.plans.lineage import materialize, running_total
 from soilscreen.session import checkpoint_root
 
 # Rank accuracy of the approximate quantiles: the returned value's rank lies
 # within n / QUANTILE_ACCURACY of the exact rank.
 QUANTILE_ACCURACY = 10_000
+# Shares are products of many factors; a share this close to a half counts as a half.
+SHARE_TOLERANCE = 1e-9
 
 
 def _values(results: DataFrame, keys: list[str]) -> DataFrame:
@@ -227,6 +229,71 @@ def approx_concentration_quantiles(results: DataFrame, accuracy: int = QUANTILE_
     )
 
 
+def nondetect_adjusted_mean(results: DataFrame) -> DataFrame:
+    """Mean and median per parameter and unit that take a value below its detection limit as "less than" the limit.
+
+    The distribution is the Kaplan-Meier estimate for values known only from above: going down
+    from the largest value, each detected value y takes the share d/r of what is left, where d values
+    equal it and r values are y or less for all that is known.  What is left below the smallest detected value lies at
+    the smallest limit.  Null, NaN and infinite values are left out, and such limits don't count.  Repeated rows count.
+    ``median`` is null where half of the values or more lie below every detected one.  Groups without a detected
+    value have no row.
+    """
+    keys = ["parameter", "units"]
+    infinity = float("inf")
+    value, limit = nan_to_null("concentration_value"), nan_to_null("detection_limit")
+    hidden = F.coalesce((F.abs(limit) < infinity) & (value < limit), F.lit(False))
+    known = results.select(
+        norm_key("parameter").alias("parameter"),
+        norm_key("units").alias("units"),
+        F.when(hidden, limit).otherwise(value).alias("value"),
+        hidden.alias("hidden"),
+    ).where((F.abs(value) < infinity) & F.col("parameter").isNotNull())
+    counted = known.groupBy(*keys, "value").agg(F.count_if(~F.col("hidden")).alias("detected"), F.count_if("hidden").alias("hidden"))
+    ranked = running_total(counted.withColumn("rows", F.col("detected") + F.col("hidden")), keys, "value", {"at_most": "rows"})
+    # The share left below a detected value that nothing lies under is 0; as a logarithm it would spoil the sum.
+    left = 1 - F.col("detected") / F.col("at_most")
+    factors = ranked.withColumn("factor", F.when(left > 0, F.log(left)).otherwise(0.0)).withColumn("left", left)
+    shares = running_total(factors, keys, "value", {"upto": "factor"}, descending=True)
+    share = F.exp(F.col("upto") - F.col("factor"))
+    found = shares.withColumn("share", share).groupBy(*keys).agg(
+        F.sum("rows").alias("n"),
+        F.sum("hidden").alias("nondetects"),
+        F.sum(F.col("value") * F.col("share") * F.col("detected") / F.col("at_most")).alias("of_detected"),
+        F.min(F.when(F.col("detected") > 0, F.struct("value", (F.col("share") * F.col("left")).alias("below")))).alias("least"),
+        F.min(F.when(F.col("hidden") > 0, F.col("value"))).alias("least_limit"),
+        F.min(F.when((F.col("detected") > 0) & (F.col("share") >= 0.5 - SHARE_TOLERANCE), F.col("value"))).alias("middle"),
+    )
+    below = F.col("least.below")
+    return found.where("least is not null").select(
+        *keys,
+        "n",
+        "nondetects",
+        (F.col("of_detected") + F.when(below > 0, below * F.col("least_limit")).otherwise(0.0)).alias("mean"),
+        F.when(below < 0.5 - SHARE_TOLERANCE, F.col("middle")).alias("median"),
+    )
+
+
+NONDETECT_ADJUSTED_MEAN_SQL = f"""
+WITH v AS (
+    SELECT {sqlref.norm('parameter')} AS parameter, {sqlref.norm('units')} AS units, concentration_value AS v,
+           coalesce(isfinite(detection_limit) AND concentration_value < detection_limit, false) AS hidden, detection_limit AS dl
+    FROM results WHERE isfinite(concentration_value) AND parameter IS NOT NULL),
+c AS (SELECT parameter, units, CASE WHEN hidden THEN dl ELSE v END AS x, count(*) FILTER (NOT hidden) AS d, count(*) AS n,
+             count(*) FILTER (hidden) AS h
+      FROM v GROUP BY ALL),
+r AS (SELECT *, sum(n) OVER (PARTITION BY parameter, units ORDER BY x) AS r FROM c),
+s AS (SELECT *, coalesce(product(1 - d / r) OVER (PARTITION BY parameter, units ORDER BY x DESC
+                                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1) AS share FROM r),
+g AS (SELECT parameter, units, CAST(sum(n) AS BIGINT) AS n, CAST(sum(h) AS BIGINT) AS nondetects, sum(x * share * d / r) AS m,
+             arg_min(share * (1 - d / r), x) FILTER (d > 0) AS below, min(x) FILTER (h > 0) AS least_limit,
+             min(x) FILTER (d > 0 AND share >= 0.5 - 1e-9) AS middle
+      FROM s GROUP BY ALL HAVING sum(d) > 0)
+SELECT parameter, units, n, nondetects, m + CASE WHEN below > 0 THEN below * least_limit ELSE 0 END AS mean,
+       CASE WHEN below < 0.5 - 1e-9 THEN middle END AS median
+FROM g
+"""
+
 PARAMETER_STATISTICS_SQL = f"""
 SELECT {sqlref.norm('parameter')} AS parameter, {sqlref.norm('units')} AS units, count(*) AS n,
        min(concentration_value) AS min, max(concentration_value) AS max, avg(concentration_value) AS mean,

@@ -91,12 +91,13 @@ def skew_split_join(
     ``how`` is ``"left"``, ``"inner"``, ``"left_semi"`` or ``"left_anti"``
     (the fact table is the preserved side).  A dimension proven small is
     simply broadcast.  Otherwise hot keys are estimated from a sample of
-    ``hot_source`` (by default ``fact``; pass the stored table ``fact`` was
-    derived from to sample just its key column), and the join runs once, in
-    one pass over ``fact``, on (key, salt).  A fact row of a hot key gets a salt
-    from its content and its position, so exact repeats are spread too; stored
-    rows keep their position when a task is repeated.  The dimension rows of a hot
-    key are repeated once per salt value of that key.  Other rows keep salt 0.
+    ``fact``, or of ``hot_source``: the stored table that ``fact`` was derived from
+    without a shuffle.  The join runs once, in one pass over ``fact``, on (key, salt).
+    A fact row of a hot key gets a salt from its content and its position, so exact
+    repeats are spread too.  Only stored rows keep their position when a task is
+    repeated after the loss of an executor, so without ``hot_source`` the facts are
+    written first if any key is hot.  The dimension rows of a hot key are repeated
+    once per salt value of that key.  Other rows keep salt 0.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError("skew_split_join supports left, inner, left_semi and left_anti joins")
@@ -110,6 +111,8 @@ def skew_split_join(
     hot = materialize(find_hot_keys(fact if hot_source is None else hot_source, key, hot_rows, fraction), "hot-keys")
     if hot.isEmpty():
         return fact.join(dim, key, how)
+    if hot_source is None:
+        fact = materialize(fact, "salted-facts")
     hot = broadcast_if_bounded(hot, max(max_broadcast_rows, 1))
     salts = F.coalesce("_salts", F.lit(1))
     spot = F.xxhash64(*fact.columns) + F.monotonically_increasing_id()

@@ -46,6 +46,34 @@ def consecutive_ids(df: DataFrame, id_col: str, first_id: int, order: list[str]
     return numbered.select((F.lit(first_id) + F.col("_offset") + pos).alias(id_col), *df.columns)
 
 
+def running_total(df: DataFrame, keys: list[str], order: str, totals: dict[str, str], descending: bool = False) -> DataFrame:
+    """Add running sums over each group's rows in ``order``: ``totals`` maps new columns to the columns they sum up.
+
+    The same sums as a window over the whole group, without moving a group into one task: rows
+    are range-sorted and written, each part sums its own rows, and the sums of a group's
+    earlier parts, at most one row per part and group, are added.  ``order`` must be unique in a group;
+    null keys form a group.
+    """
+    from soilscreen.plans.joins import broadcast_if_bounded
+
+    ordered = df.orderBy(*keys, F.desc(order) if descending else F.asc(order))
+    tagged = materialize(ordered.withColumn("_mid", F.monotonically_increasing_id()), "running-total")
+    tagged = tagged.withColumn("_part", F.shiftright("_mid", 33))
+    earlier_parts = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = tagged.groupBy(*keys, "_part").agg(*[F.sum(source).alias(f"_{name}") for name, source in totals.items()])
+    before = sums.select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+        F.col("_part").alias("_p"),
+        *[F.coalesce(F.sum(f"_{name}").over(earlier_parts), F.lit(0)).alias(f"_{name}") for name in totals],
+    )
+    same = F.col("_part") == F.col("_p")
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"_k{i}"))
+    in_part = Window.partitionBy("_part", *keys).orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
+    added = [(F.sum(source).over(in_part) + F.col(f"_{name}")).alias(name) for name, source in totals.items()]
+    return tagged.join(broadcast_if_bounded(before), same).select(*df.columns, *added)
+
+
 def descending_rank(df: DataFrame, value: str, rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col`` = 1 + number of rows whose ``value`` is strictly larger (ties share a rank).
 
