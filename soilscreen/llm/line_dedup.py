@@ -9,8 +9,8 @@ that occur once are dropped; around the others the matches are extended both way
 comparing the windows that contain them.  Windows that start at an earlier place too are
 deleted, and overlapping ones add up to the longest repeated passage.
 
-A fingerprint that very many documents share is counted before it is moved.  Its windows meet one
-row, so adaptive execution can split them over many tasks.
+A fingerprint that very many documents share is counted before it is moved, and its windows
+are then dealt over many tasks, in proportion to its share of all windows.
 """
 
 from __future__ import annotations
@@ -18,9 +18,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from soilscreen.plans.lineage import materialize
+
 # Inside a text, a passage counts from this many lines on, or from this many words on if it has fewer lines.
 RUN = 3
 WORDS = 50
+# A value with more than this part of all rows is dealt over several tasks; there are fewer such values than parts.
+PARTS = 2000
 _BLANK = " \t\r\x0b\x0c"
 
 
@@ -52,6 +56,20 @@ def _windows(items: Column, run: int, words: int) -> Column:
     return F.when(F.size(items) > 0, F.flatten(F.transform(F.sequence(F.lit(0), F.size(items) - 1), from_line)))
 
 
+def _join_dealt(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """Inner join of ``rows`` with stored ``values(key, n, ...)``, where ``n`` of the rows have the value.
+
+    Rows of a frequent value are dealt over copies of it by their place, which stays the same when a task is repeated.
+    """
+    total = values.agg(F.sum("n")).first()[0] or 0
+    copies = F.ceil(F.col("n") * PARTS / F.lit(max(total, PARTS))).cast("int")
+    frequent = values.select(key, copies.alias("_copies")).where("_copies > 1")
+    spot = F.pmod(F.xxhash64("doc_id", "text_hash", "lines"), F.coalesce("_copies", F.lit(1))).cast("int")
+    dealt = rows.join(F.broadcast(frequent), key, "left").withColumn("_copy", spot).drop("_copies")
+    copied = values.withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1))).drop("n")
+    return dealt.join(copied, [key, "_copy"]).drop("_copy")
+
+
 def repeated_lines(docs: DataFrame, run: int = RUN, words: int = WORDS) -> DataFrame:
     """(doc_id, text_hash, lines): positions of the lines to delete, for documents that have any.
 
@@ -71,11 +89,13 @@ def repeated_lines(docs: DataFrame, run: int = RUN, words: int = WORDS) -> DataF
     )
     # A fingerprint is one selected line, however many windows it stands for.
     chosen = F.struct("doc_id", "text_hash", "at")
-    shared = runs.groupBy("fingerprint").agg(F.min(chosen).alias("_a"), F.max(chosen).alias("_b")).where("_a <> _b")
-    matched = runs.join(shared.select("fingerprint"), "fingerprint").drop("fingerprint", "at")
+    shared = runs.groupBy("fingerprint").agg(F.min(chosen).alias("_a"), F.max(chosen).alias("_b"), F.count(F.lit(1)).alias("n"))
+    shared = materialize(shared.where("_a <> _b").select("fingerprint", "n"), "shared-lines")
+    matched = materialize(_join_dealt(runs.drop("at"), shared, "fingerprint").drop("fingerprint"), "matched-windows")
     place = F.struct("doc_id", "text_hash", F.col("lines")[0])
-    first = matched.groupBy("run_hash").agg(F.min(place).alias("_first"), F.max(place).alias("_last")).where("_first < _last")
-    later = matched.join(first, "run_hash").where(place > F.col("_first"))
+    first = matched.groupBy("run_hash").agg(F.min(place).alias("_first"), F.max(place).alias("_last"), F.count(F.lit(1)).alias("n"))
+    first = materialize(first.where("_first < _last").drop("_last"), "first-windows")
+    later = _join_dealt(matched, first, "run_hash").where(place > F.col("_first"))
     return later.groupBy("doc_id", "text_hash").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines"))
 
 
