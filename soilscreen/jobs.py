@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soilscreen.operators import guidelines as gl
-from soilscreen.operators import names, quality, reports, revisions, samples as sa, screening, series, severity, statistics
+from soilscreen.operators import assessment, confidence, names, patterns, quality, reports, revisions, samples as sa, screening, series, severity, statistics
 from soilscreen.plans.joins import skew_split_join
 from soilscreen.plans.lineage import materialize
 from soilscreen.session import checkpoint_root, work_path
@@ -412,11 +412,39 @@ def blank_adjusted_exceedances_job(spark: SparkSession, tables_dir: str) -> Data
     return found.select(*screening.EXCEEDANCE_COLUMNS, "location", "collection_date", "same_parameter")
 
 
+def _judged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every screened result with a limit and a value, failing or not."""
+    screened = screening.screen(*_tables(spark, tables_dir), failing_only=False)
+    return screened.where(F.col("guideline_max").isNotNull() & F.col("value").isNotNull())
+
+
+def _qualified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    visits = spark.read.parquet(table_path(tables_dir, "blank_visits"))
+    covered = sa.contaminated_days(blank_contamination_job(spark, tables_dir), visits)
+    return assessment.qualified_exceedances(_screened(spark, tables_dir), covered, duplicate_rpd_job(spark, tables_dir))
+
+
+def qualified_exceedances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every exceedance with the doubts about it (non-detect, units, blank, duplicate), written as CSV with a header."""
+    columns = ["result_id", *[c for c in screening.EXCEEDANCE_COLUMNS if c != "exceeds"], *assessment.DOUBTS, "confirmed"]
+    return _write_read(spark, _qualified(spark, tables_dir).select(*columns), "qualified_exceedances")
+
+
+def location_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data set of a site dashboard, stored as a table: how often, how badly, how deep and since when each parameter fails."""
+    columns = ["location", "parameter", "collection_date", "depth_m", "concentration_value", "guideline_value", "exceeds"]
+    judged = materialize(_judged(spark, tables_dir).select(*columns), "judged")
+    report = assessment.location_report(
+        _qualified(spark, tables_dir), series.exceedance_episodes(judged), reports.vertical_delineation(judged)
+    )
+    table = f"{_fresh_database(spark, 'site')}.location_report"
+    catalog.save_table(report, table)
+    return spark.table(table)
+
+
 def vertical_delineation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How deep each parameter fails at each location, and where clean soil begins beneath."""
-    screened = screening.screen(*_tables(spark, tables_dir), failing_only=False)
-    judged = screened.where(F.col("guideline_max").isNotNull() & F.col("value").isNotNull())
-    return reports.vertical_delineation(judged)
+    return reports.vertical_delineation(_judged(spark, tables_dir))
 
 
 def blank_contamination_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -440,6 +468,36 @@ def nondetect_adjusted_mean_job(spark: SparkSession, tables_dir: str) -> DataFra
     return statistics.nondetect_adjusted_mean(read_table(spark, tables_dir, "results"))
 
 
+def mean_upper_limit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """95% upper confidence limit of the mean per parameter and unit, to compare with a limit for a whole site."""
+    return confidence.mean_upper_limit(read_table(spark, tables_dir, "results"))
+
+
+def quantiles_any_period_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store monthly summaries of measured values and answer every calendar year's quantiles from them."""
+    results, samples, _ = _tables(spark, tables_dir)
+    dated = samples.select("sample_id", "collection_date").where("collection_date is not null")
+    measured = results.select("sample_id", "parameter", "concentration_value")
+    table = f"{_fresh_database(spark, 'summaries')}.monthly_values"
+    catalog.save_table(statistics.monthly_summaries(skew_split_join(measured, dated, "sample_id", "inner", hot_source=results)), table)
+    summaries = spark.table(table)
+    year = F.year("month").alias("year")
+    years = summaries.select(year).distinct().select(
+        "year", F.make_date("year", F.lit(1), F.lit(1)).alias("first_month"), F.make_date("year", F.lit(12), F.lit(1)).alias("last_month")
+    )
+    return statistics.period_quantiles(summaries, years)
+
+
+def parameters_failing_together_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of parameters that often fail in the same sample, a hint at a common source."""
+    return patterns.parameters_failing_together(_exceedances(spark, tables_dir))
+
+
+def last_blank_before_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest blank visit at each field sample's location before its collection, to show gaps in blank coverage."""
+    return sa.last_blank_before_sample(read_table(spark, tables_dir, "samples"), spark.read.parquet(table_path(tables_dir, "blank_visits")))
+
+
 def location_trend_test_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each parameter rises or falls over time at each location, beyond what chance explains."""
     results, samples, _ = _tables(spark, tables_dir)
@@ -450,8 +508,7 @@ def location_trend_test_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exceedance_episodes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every unbroken run of failing days per location and parameter: when it began and ended, and how bad it got."""
-    screened = screening.screen(*_tables(spark, tables_dir), failing_only=False)
-    return series.exceedance_episodes(screened.where(F.col("guideline_max").isNotNull() & F.col("value").isNotNull()))
+    return series.exceedance_episodes(_judged(spark, tables_dir))
 
 
 def parameter_name_suggestions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -642,6 +699,25 @@ def streaming_fail_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return streams.latest_counts(spark, out)
 
 
+def late_sample_screening_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Results and samples both read as streams and screened as soon as both are there; waiting results are stored too."""
+    checkpoint_root(spark)
+    out, cp = work_path(spark, "late_samples"), work_path(spark, "late_samples_cp")
+    results, samples = (_stream_of(spark, tables_dir, name) for name in ("results", "samples"))
+    streams.late_sample_stream(results, samples, read_table(spark, tables_dir, "guidelines"), out, cp)
+    materialize(streams.waiting_results(spark, cp), "waiting_results")
+    return spark.read.parquet(out).select(*screening.EXCEEDANCE_COLUMNS)
+
+
+def exceedance_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts for parameters that fail on three measured days in a row at a location, kept up to date by a stream."""
+    checkpoint_root(spark)
+    days, alerts, cp = (work_path(spark, name) for name in ("alert_days", "alerts", "alerts_cp"))
+    _, samples, guidelines = _tables(spark, tables_dir)
+    streams.alerts_stream(_stream_of(spark, tables_dir, "results"), samples, guidelines, days, alerts, cp)
+    return streams.current_alerts(spark, alerts)
+
+
 def streaming_upload_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upload lines ingested as a stream: good lines to a results sink, bad lines to quarantine."""
     good, bad = work_path(spark, "ingest_results"), work_path(spark, "ingest_quarantine")

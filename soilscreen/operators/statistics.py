@@ -14,6 +14,8 @@ from soilscreen.session import checkpoint_root
 # Rank accuracy of the approximate quantiles: the returned value's rank lies
 # within n / QUANTILE_ACCURACY of the exact rank.
 QUANTILE_ACCURACY = 10_000
+# Size of a stored quantile summary: ranks are off by about 0.4% of the values at most, merged or not.
+SUMMARY_SIZE = 800
 # Shares are products of many factors; a share this close to a half counts as a half.
 SHARE_TOLERANCE = 1e-9
 
@@ -229,6 +231,32 @@ def approx_concentration_quantiles(results: DataFrame, accuracy: int = QUANTILE_
     )
 
 
+def monthly_summaries(results_with_samples: DataFrame, size: int = SUMMARY_SIZE) -> DataFrame:
+    """One small summary of the measured values per parameter and calendar month, to be stored.
+
+    Rows without parameter, date or value are left out; infinite values and repeated rows count.
+    """
+    month = F.trunc("collection_date", "month").alias("month")
+    values = results_with_samples.select(norm_key("parameter").alias("parameter"), month, nan_to_null("concentration_value").alias("value"))
+    sketch = F.kll_sketch_agg_double("value", F.lit(size)).alias("sketch")
+    return values.dropna().groupBy("parameter", "month").agg(F.count(F.lit(1)).alias("n"), sketch)
+
+
+def period_quantiles(summaries: DataFrame, periods: DataFrame) -> DataFrame:
+    """Count, median, 90th and 99th percentile per parameter for any ranges of months, from stored summaries alone.
+
+    ``periods`` holds the first and last month of each range (``first_month``, ``last_month``) and columns that name it; ranges
+    may overlap.  A range without values has no row.
+    """
+    named = [c for c in periods.columns if c not in ("first_month", "last_month")]
+    covered = summaries.join(broadcast_if_bounded(periods), F.col("month").between(F.col("first_month"), F.col("last_month")))
+    merged = covered.groupBy("parameter", *named).agg(F.sum("n").alias("n"), F.kll_merge_agg_double("sketch").alias("sketch"))
+    quantiles = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(name) for name, q in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))
+    ]
+    return merged.select("parameter", *named, "n", *quantiles)
+
+
 def nondetect_adjusted_mean(results: DataFrame) -> DataFrame:
     """Mean and median per parameter and unit that take a value below its detection limit as "less than" the limit.
 

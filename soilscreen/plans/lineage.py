@@ -9,7 +9,9 @@ result's lineage starts at the files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from soilscreen.session import work_path
@@ -49,28 +51,50 @@ def consecutive_ids(df: DataFrame, id_col: str, first_id: int, order: list[str]
 def running_total(df: DataFrame, keys: list[str], order: str, totals: dict[str, str], descending: bool = False) -> DataFrame:
     """Add running sums over each group's rows in ``order``: ``totals`` maps new columns to the columns they sum up.
 
-    The same sums as a window over the whole group, without moving a group into one task: rows
-    are range-sorted and written, each part sums its own rows, and the sums of a group's
-    earlier parts, at most one row per part and group, are added.  ``order`` must be unique in a group;
-    null keys form a group.
+    ``order`` must be unique in a group; null keys form a group.
+    """
+    return _running(df, keys, order, totals, descending, F.sum, lambda before, here: F.coalesce(before, F.lit(0)) + here)
+
+
+def running_max(df: DataFrame, keys: list[str], order: str, largest: dict[str, str]) -> DataFrame:
+    """Add the largest value so far over each group's rows in ``order`` (null while there is none).
+
+    ``largest`` maps new columns to the columns they are taken from; null keys form a group.
+    """
+    return _running(df, keys, order, largest, False, F.max, F.greatest)
+
+
+def _running(
+    df: DataFrame,
+    keys: list[str],
+    order: str,
+    columns: dict[str, str],
+    descending: bool,
+    aggregate: Callable[[str], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """The same values as a window over the whole group, without moving a group into one task.
+
+    Rows are range-sorted and written, each part aggregates its own rows, and the values of a group's
+    earlier parts, at most one row per part and group, are combined with them.
     """
     from soilscreen.plans.joins import broadcast_if_bounded
 
     ordered = df.orderBy(*keys, F.desc(order) if descending else F.asc(order))
-    tagged = materialize(ordered.withColumn("_mid", F.monotonically_increasing_id()), "running-total")
+    tagged = materialize(ordered.withColumn("_mid", F.monotonically_increasing_id()), "running")
     tagged = tagged.withColumn("_part", F.shiftright("_mid", 33))
     earlier_parts = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    sums = tagged.groupBy(*keys, "_part").agg(*[F.sum(source).alias(f"_{name}") for name, source in totals.items()])
-    before = sums.select(
+    per_part = tagged.groupBy(*keys, "_part").agg(*[aggregate(source).alias(f"_{name}") for name, source in columns.items()])
+    before = per_part.select(
         *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
         F.col("_part").alias("_p"),
-        *[F.coalesce(F.sum(f"_{name}").over(earlier_parts), F.lit(0)).alias(f"_{name}") for name in totals],
+        *[aggregate(f"_{name}").over(earlier_parts).alias(f"_{name}") for name in columns],
     )
     same = F.col("_part") == F.col("_p")
     for i, k in enumerate(keys):
         same = same & F.col(k).eqNullSafe(F.col(f"_k{i}"))
     in_part = Window.partitionBy("_part", *keys).orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
-    added = [(F.sum(source).over(in_part) + F.col(f"_{name}")).alias(name) for name, source in totals.items()]
+    added = [combine(F.col(f"_{name}"), aggregate(source).over(in_part)).alias(name) for name, source in columns.items()]
     return tagged.join(broadcast_if_bounded(before), same).select(*df.columns, *added)
 
 

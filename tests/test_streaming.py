@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from soilscreen import jobs
-from soilscreen.operators import reports, screening
+from soilscreen.operators import reports, screening, series
 from soilscreen.sources import uploads as up
-from soilscreen.sources.tables import RESULT_UPLOADS_SCHEMA, RESULTS_SCHEMA, read_screening_tables, read_table
+from soilscreen.sources.tables import RESULT_UPLOADS_SCHEMA, RESULTS_SCHEMA, SAMPLES_SCHEMA, read_screening_tables, read_table
 from soilscreen.streaming import jobs as streams
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, duck_rows
 
 
 def _split_into_files(df, folder, parts):
@@ -54,6 +54,55 @@ def test_exceedances_and_counts_resume_exactly_once(spark, odd_dir, tmp_path):
     )
 
 
+def test_results_wait_for_their_samples(spark, odd_dir, tmp_path):
+    results, samples, guidelines = read_screening_tables(spark, odd_dir)
+    folders = {}
+    for name, table in (("results", results), ("samples", samples)):
+        src, landing = tmp_path / f"{name}-src", tmp_path / name
+        landing.mkdir()
+        _split_into_files(table, str(src), 3)
+        folders[name] = (src, landing)
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+
+    def arrived(name, schema):
+        return spark.read.schema(schema).parquet(f"{folders[name][1]}/*")
+
+    def run():
+        streamed = [
+            streams.read_stream(spark, f"{folders[name][1]}/*", schema, max_files_per_trigger=1)
+            for name, schema in (("results", RESULTS_SCHEMA), ("samples", SAMPLES_SCHEMA))
+        ]
+        streams.late_sample_stream(*streamed, guidelines, out, cp)
+        came = arrived("results", RESULTS_SCHEMA)
+        waiting = came.join(arrived("samples", SAMPLES_SCHEMA), "sample_id", "left_anti").select("result_id")
+        found = streams.waiting_results(spark, cp).select("result_id")
+        assert_same_rows([tuple(r) for r in found.collect()], [tuple(r) for r in waiting.collect()])
+
+    for result_parts, sample_parts in ((["part0", "part1"], ["part2"]), (["part2"], []), ([], ["part0", "part1"])):
+        _arrive(*folders["results"], result_parts)
+        _arrive(*folders["samples"], sample_parts)
+        run()
+    known = results.join(samples, "sample_id", "left_semi").select(results.columns)
+    want = screening.exceedances(known, samples, guidelines)
+    got = spark.read.parquet(out).select(*screening.EXCEEDANCE_COLUMNS)
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_late_results_change_alerts(spark, odd_dir, tmp_path):
+    results, samples, guidelines = read_screening_tables(spark, odd_dir)
+    src, landing = str(tmp_path / "src"), tmp_path / "landing"
+    landing.mkdir()
+    _split_into_files(results, src, 3)
+    days, alerts, cp = (str(tmp_path / name) for name in ("days", "alerts", "cp"))
+    for part in ("part1", "part0", "part2"):
+        _arrive(src, landing, [part])
+        stream = streams.read_stream(spark, f"{landing}/*", RESULTS_SCHEMA, max_files_per_trigger=1)
+        streams.alerts_stream(stream, samples, guidelines, days, alerts, cp)
+    got = [tuple(r) for r in streams.current_alerts(spark, alerts).collect()]
+    assert got
+    assert_same_rows(got, duck_rows(odd_dir, series.EXCEEDANCE_ALERTS_SQL))
+
+
 def test_upload_ingest_and_daily_volume(spark, odd_dir, tmp_path):
     uploads = read_table(spark, odd_dir, "result_uploads")
     src, landing = str(tmp_path / "src"), tmp_path / "landing"
