@@ -314,6 +314,12 @@ def limit_revision_impact_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return revisions.limit_revision_impact(*_tables(spark, tables_dir), revised)
 
 
+def location_limit_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per location, the share of failing results before and after each change of a limit."""
+    results, samples, _ = _tables(spark, tables_dir)
+    return revisions.location_limit_history(results, samples, spark.read.parquet(table_path(tables_dir, "guideline_revisions")))
+
+
 def load_guidelines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Limits extracted from the cells appended to a copy of the stored limits with new ids, all or nothing."""
     db = _fresh_database(spark, "limits")

@@ -11,7 +11,7 @@ import pytest
 
 from soilscreen import session
 
-TABLES = ["samples", "results", "guidelines", "guideline_cells", "result_uploads", "blank_visits"]
+TABLES = ["samples", "results", "guidelines", "guideline_cells", "result_uploads", "blank_visits", "guideline_revisions"]
 
 
 @pytest.fixture(scope="session")
