@@ -105,7 +105,8 @@ def close_links(distinct: DataFrame, max_bits: int = 4, blocks: int = BLOCKS, ti
     own = F.pmod(F.xxhash64("fingerprint"), F.col("tiles")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("tiles") - 1), lambda t: (t != F.col("own")) | (F.col("tiles") == 1))
     placed = (
-        keyed.join(shared, ["key", "block"])
+        # A stored table of fingerprints looks small enough to broadcast, but its keys are many times as large.
+        keyed.join(shared.hint("merge"), ["key", "block"])
         .withColumn("tiles", tiles)
         .withColumn("own", own)
         .withColumn("other", F.explode(others))

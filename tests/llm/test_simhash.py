@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from soilscreen.llm import simhash
 
@@ -69,6 +70,19 @@ def test_large_buckets_keep_every_link(spark, tile):
     assert {r.node: r.component for r in edges} == expected
 
 
+def test_keys_of_a_small_file_are_not_broadcast(spark, tmp_path):
+    spark.range(100).select(F.xxhash64("id").alias("fingerprint")).write.parquet(f"{tmp_path}/distinct")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
+    try:
+        links = simhash.close_links(spark.read.parquet(f"{tmp_path}/distinct"))
+        plan = links._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plan
+    assert "Broadcast" not in plan
+
+
 def test_forest_has_one_edge_per_reached_value():
     values = np.array([0, 1, 3, 7, 3 << 40, (3 << 40) + 1, (1 << 20) - 1])
     a, b = simhash.close_forest(values, 1)
