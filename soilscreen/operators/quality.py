@@ -143,7 +143,7 @@ def loadable_samples(samples: DataFrame) -> DataFrame:
     """
     sound = materialize(rows_with_unique_key(samples, PRIMARY_KEYS["samples"]).where(_keeps_column_rules("samples")), "sound")
     broken = sample_duplicate_roots(sound).where("status = 'broken'").select("sample_id")
-    return sound.join(broken, "sample_id", "left_anti").select(samples.columns)
+    return skew_split_join(sound, broken, "sample_id", "left_anti").select(samples.columns)
 
 
 def loadable_results(results: DataFrame, loaded_samples: DataFrame) -> DataFrame:

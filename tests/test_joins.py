@@ -96,3 +96,24 @@ def test_descending_rank_matches_window_rank(spark):
         (r.id, r.rank) for r in df.withColumn("rank", F.rank().over(Window.orderBy(F.desc("v")))).collect()
     )
     assert got == want
+
+
+def test_a_hash_near_the_largest_number_gets_a_salt(spark):
+    # The hash of (1, 41025874) is so large that a row number added to it would not fit.
+    fact = spark.range(200, numPartitions=200).selectExpr("1 AS k", "CAST(41025874 AS bigint) AS v")
+    dim = spark.createDataFrame([(1, "a"), (2, "b")], "k int, d string")
+    joined = skew_split_join(fact, dim, "k", "left", hot_rows=50, fraction=1.0, max_broadcast_rows=1, hot_source=fact)
+    assert len(joined.where("d = 'a'").collect()) == 200
+
+
+def test_a_side_counted_as_large_is_not_broadcast_for_its_small_file(spark, tmp_path):
+    spark.range(1000).write.parquet(f"{tmp_path}/dim")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
+    try:
+        joined = skew_split_join(spark.range(5000), spark.read.parquet(f"{tmp_path}/dim"), "id", "left_semi", max_broadcast_rows=100)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plan
+    assert "Broadcast" not in plan
