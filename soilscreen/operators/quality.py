@@ -160,8 +160,12 @@ def samples_without_results(samples: DataFrame, results: DataFrame) -> DataFrame
 
 
 def results_dedupe(results: DataFrame) -> DataFrame:
-    """Distinct result rows over all columns; re-analyses differing anywhere stay."""
-    return results.distinct()
+    """Distinct result rows over all columns; re-analyses differing anywhere stay.
+
+    Rows are dealt out by key first.  Most differ, so a task that looked for repeats in its part of the
+    file would hold all of that part in memory.
+    """
+    return results.repartition("result_id", "sample_id").distinct()
 
 
 def parameter_name_variants(results: DataFrame, guidelines: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from soilscreen.operators import reports, samples as sa, statistics
+from soilscreen.operators import quality, reports, samples as sa, statistics
 from soilscreen.sources.tables import RESULTS_SCHEMA, SAMPLES_SCHEMA
 
 
@@ -146,3 +146,13 @@ def test_duplicate_rpd_pairs_every_repeat(spark):
         (d, o, None if d + o == 0 else round(200 * abs(d - o) / (d + o), 9)) for d in dup for o in orig
     )
     assert got == want
+
+
+def test_results_are_dealt_out_before_repeats_are_looked_for(spark):
+    row = (1, 1, "lead", float("nan"), None, "clay", "")
+    rows = [row, row, (1, 1, "lead", 0.0, None, "clay", ""), (1, 1, "Lead", 0.0, None, "clay", "")]
+    distinct = quality.results_dedupe(spark.createDataFrame(rows, RESULTS_SCHEMA))
+    assert distinct.count() == 3
+    plan = distinct._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan.split("Exchange")[1]
