@@ -133,9 +133,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     marked = materialize(fingerprints(docs, shingle), "fingerprints")
     first = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     found = connected_components(close_links(first.select("fingerprint"), max_bits))
-    grouped = first.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+    # One row per fingerprint on either side: shuffled, so that Spark's driver never holds them all.
+    grouped = first.join(found.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
     named = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = materialize(grouped.join(named, "component").select("fingerprint", "component_id"), "fingerprint-classes")
-    return marked.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    classes = materialize(grouped.join(named.hint("merge"), "component").select("fingerprint", "component_id"), "fingerprint-classes")
+    return marked.join(classes.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -83,6 +83,20 @@ def test_keys_of_a_small_file_are_not_broadcast(spark, tmp_path):
     assert "Broadcast" not in plan
 
 
+def test_classes_of_fingerprints_are_not_broadcast(spark):
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.concat(F.lit("made up text "), F.col("id") % 30).alias("text"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
+    try:
+        found = simhash.near_duplicates(docs)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert found.count() == 40
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plan
+    assert "Broadcast" not in plan
+
+
 def test_forest_has_one_edge_per_reached_value():
     values = np.array([0, 1, 3, 7, 3 << 40, (3 << 40) + 1, (1 << 20) - 1])
     a, b = simhash.close_forest(values, 1)
