@@ -88,6 +88,18 @@ def test_results_wait_for_their_samples(spark, odd_dir, tmp_path):
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
 
 
+def test_waiting_results_are_stored_and_small_files_share_a_batch(spark, odd_dir, tmp_path):
+    for name in ("results", "samples"):
+        read_table(spark, odd_dir, name).repartition(40).write.parquet(str(tmp_path / f"{name}.parquet"))
+    out, cp = str(tmp_path / "out"), tmp_path / "cp"
+    results, samples = (jobs._stream_of(spark, str(tmp_path), name) for name in ("results", "samples"))
+    streams.late_sample_stream(results, samples, read_table(spark, odd_dir, "guidelines"), out, str(cp))
+    assert len([f for f in (cp / "commits").iterdir() if f.name.isdigit()]) == 1
+    # Nothing waits in the memory of an executor.
+    assert not (cp / "state").exists()
+    assert spark.read.parquet(out).count() > 0
+
+
 def test_late_results_change_alerts(spark, odd_dir, tmp_path):
     results, samples, guidelines = read_screening_tables(spark, odd_dir)
     src, landing = str(tmp_path / "src"), tmp_path / "landing"
