@@ -110,6 +110,8 @@ def test_late_results_change_alerts(spark, odd_dir, tmp_path):
         _arrive(src, landing, [part])
         stream = streams.read_stream(spark, f"{landing}/*", RESULTS_SCHEMA, max_files_per_trigger=1)
         streams.alerts_stream(stream, samples, guidelines, days, alerts, cp)
+    # The measured days are a stored table, not a second copy in the stream's memory.
+    assert not (tmp_path / "cp" / "state").exists()
     got = [tuple(r) for r in streams.current_alerts(spark, alerts).collect()]
     assert got
     assert_same_rows(got, duck_rows(odd_dir, series.EXCEEDANCE_ALERTS_SQL))
