@@ -124,3 +124,13 @@ def test_limit_load_from_csv_is_all_or_nothing(spark, tmp_path):
         path = str(tmp_path / f"bad-{bad[0]}")
         sink_csv(spark.createDataFrame([*good, bad], schema).coalesce(1), path)
         assert jobs.load_limits_csv(spark, path).count() == 0
+
+
+def test_only_results_above_some_limit_can_fail(spark):
+    limits = spark.createDataFrame(
+        [(1, "Lead", "Coarse", "Industrial", "100", "mg/kg"), (2, "lead", "coarse", "Commercial", "10-50", "mg/kg")],
+        "guideline_id long, parameter string, soil_type string, land_use string, guideline_value string, units string",
+    )
+    rows = [(1, " LEAD", "coarse", 60.0), (2, "lead", "coarse", 50.0), (3, "lead", "fine", 500.0), (4, "lead", "coarse", float("nan"))]
+    results = spark.createDataFrame(rows, "result_id long, parameter string, soil_type string, concentration_value double")
+    assert [tuple(r) for r in screening.possible_failures(results, limits).collect()] == rows[:1]
