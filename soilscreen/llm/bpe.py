@@ -13,9 +13,10 @@ import heapq
 import json
 import re
 import unicodedata
+from array import array
 from collections import defaultdict
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +28,9 @@ from tokenizers import Regex, normalizers, pre_tokenizers
 from soilscreen.llm.text_arrays import id_type, text_slices
 
 # Text (bytes) whose distinct words are encoded together.
-GATHERED_BYTES = 24 << 20
+GATHERED_BYTES = 8 << 20
+# Word bytes whose pairs are looked up together.
+PAIRS_AT_ONCE = 1 << 18
 WORD_END = "</w>"
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 # Python and the library know different versions of Unicode, which disagree on marks and on characters new to one of them.
@@ -114,7 +117,7 @@ class _PairIndex:
     def add(self, at: np.ndarray) -> None:
         """Index the pairs that begin at ``at``."""
         at = at[self.after[at] >= 0]
-        keys = self.symbols[at] * len(self.vocabulary.tokens) + self.symbols[self.after[at]]
+        keys = self.symbols[at].astype(np.int64) * len(self.vocabulary.tokens) + self.symbols[self.after[at]]
         found = np.minimum(np.searchsorted(self.vocabulary.pair_keys, keys), len(self.vocabulary.pair_keys) - 1)
         known = self.vocabulary.pair_keys[found] == keys
         at, ranks = at[known], self.vocabulary.pair_ranks[found[known]]
@@ -142,16 +145,17 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
     """Token ids of all words end to end, and where each word's ids begin (with the total at the end)."""
     if not words:
         return np.zeros(0, np.int64), np.zeros(1, np.int64)
-    encoded = [w.encode() for w in words]
-    first = np.concatenate(([0], np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)))))
-    data = np.frombuffer(b"".join(encoded), np.uint8)
-    symbols = vocabulary.inner[data]
+    first = np.concatenate(([0], np.cumsum(np.fromiter((len(w.encode()) for w in words), np.int64, len(words)))))
+    data = np.frombuffer("".join(words).encode(), np.uint8)
+    # Positions and symbols take 4 bytes each, as there are several for every byte of the words.
+    symbols = vocabulary.inner[data].astype(np.int32)
     symbols[first[1:] - 1] = vocabulary.final[data[first[1:] - 1]]
-    after, before = np.arange(1, len(data) + 1), np.arange(-1, len(data) - 1)
+    after, before = np.arange(1, len(data) + 1, dtype=np.int32), np.arange(-1, len(data) - 1, dtype=np.int32)
     after[first[1:] - 1], before[first[:-1]] = -1, -1
-    word_of = np.repeat(np.arange(len(words)), np.diff(first))
+    word_of = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(first))
     index = _PairIndex(vocabulary, symbols, after)
-    index.add(np.arange(len(data)))
+    for at in range(0, len(data), PAIRS_AT_ONCE):
+        index.add(np.arange(at, min(at + PAIRS_AT_ONCE, len(data)), dtype=np.int32))
     while index.active:
         rank, at = index.take()
         if not len(at):
@@ -179,6 +183,20 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
     return symbols[kept], np.concatenate(([0], np.cumsum(kept)))[first]
 
 
+def _numbering() -> defaultdict[str, int]:
+    """Numbers every new key from 0 on.
+
+    The counter is no part of the dictionary: one that refers to itself would stay in memory long after its last use.
+    """
+    return defaultdict(count().__next__)
+
+
+def _joined(values: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The stretches ``values[start:start + length]`` end to end."""
+    ends = np.cumsum(length)
+    return values[np.repeat(start - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)]
+
+
 class Encoder:
     """Splits texts into words and encodes them, many texts at a time."""
 
@@ -201,34 +219,34 @@ class Encoder:
         # str.split() also breaks at these four control characters, which belong to words here.
         return regex.split(r"\p{White_Space}+", text) if _SEPARATORS.search(text) else text.split()
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """Token ids of every text; special tokens spelled out in a text get their own ids."""
         special = list(self.vocabulary.special)
-        codes = defaultdict()
-        codes.default_factory = codes.__len__
+        chunks = _numbering()
         rows = []
         for text in texts:
             if "<|" in text:
                 found = []
                 for i, part in enumerate(self.split_special(text)):
-                    found += [-1 - special.index(part)] if i % 2 else [codes[c] for c in self._chunks(part)]
+                    found += [-1 - special.index(part)] if i % 2 else [chunks[c] for c in self._chunks(part)]
             else:
-                found = list(map(codes.__getitem__, self._chunks(text)))
+                found = list(map(chunks.__getitem__, self._chunks(text)))
             rows.append(np.array(found, np.int32))
-        words = [chunk if isinstance(chunk, tuple) else self.find_words(chunk) for chunk in codes]
-        edges = np.concatenate(([0], np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))))
-        ids, first = encode_words(list(chain.from_iterable(words)), self.vocabulary)
-        first = first[edges]
+        # Chunks share most of their words, so each distinct word is kept and encoded once.
+        words, word_codes, edges = _numbering(), array("i"), array("q", [0])
+        for chunk in chunks:
+            word_codes.extend(map(words.__getitem__, chunk if isinstance(chunk, tuple) else self.find_words(chunk)))
+            edges.append(len(word_codes))
+        del chunks
+        word_ids, word_start = encode_words(list(words), self.vocabulary)
+        codes = np.array(word_codes)
+        n = np.diff(word_start)[codes]
+        first = np.concatenate(([0], np.cumsum(n)))[np.array(edges)]
         # The special tokens follow in reverse order, where their negative codes find them.
-        ids = np.concatenate((ids, [self.vocabulary.special[s] for s in reversed(special)])).astype(np.uint32)
+        ids = np.concatenate((_joined(word_ids, word_start[codes], n), [self.vocabulary.special[s] for s in reversed(special)])).astype(np.uint32)
         start = np.concatenate((first[:-1], first[-1] + np.arange(len(special))))
         length = np.concatenate((np.diff(first), np.ones(len(special), np.int64)))
-        out = []
-        for row in rows:
-            n = length[row]
-            ends = np.cumsum(n)
-            out.append(ids[np.repeat(start[row] - ends + n, n) + np.arange(ends[-1] if len(ends) else 0)])
-        return out
+        return [_joined(ids, start[row], length[row]) for row in rows]
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens joined by spaces, as this kind of vocabulary (without a decoder) is written out."""
@@ -250,7 +268,7 @@ def encode_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
         for batch in batches:
             for part in text_slices(batch.column("text"), GATHERED_BYTES):
                 rows = batch.slice(part.rows.start, part.rows.stop - part.rows.start)
-                found = encoder.encode([t or "" for t in rows.column("text").to_pylist()])
+                found = encoder.encode(t.as_py() or "" for t in rows.column("text"))
                 for at in range(0, len(found), 1000):
                     ids = found[at : at + 1000]
                     columns = [

@@ -1,5 +1,6 @@
 """Encoding, decoding and token counts against the tokenizers library."""
 
+import gc
 import os
 import random
 
@@ -49,6 +50,21 @@ def test_merges_of_lower_rank_come_first_within_a_word():
     assert all((a == b).all() for a, b in zip(at_once, one_by_one))
 
 
+def test_encoding_takes_each_word_once_and_keeps_none(monkeypatch):
+    encoder = bpe.Encoder(bpe.load_vocabulary(WORDS))
+    taken = []
+    encode_words = bpe.encode_words
+    monkeypatch.setattr(bpe, "encode_words", lambda words, vocabulary: taken.append(len(words)) or encode_words(words, vocabulary))
+    gc.disable()
+    try:
+        encoder.encode(["(unrepeated unrepeated, unrepeated)", "unrepeated. unrepeated"])
+        left = [x for x in gc.get_objects() if isinstance(x, dict) and "unrepeated" in x]
+    finally:
+        gc.enable()
+    # The word and its four marks.
+    assert taken == [5] and not left
+
+
 def test_token_counts_equal_a_unigram_model(make_docs, texts):
     pieces = token_counts.load_pieces(PIECES)
     scored = [(p, s) for p, s in pieces.scores.items() if s > float("-inf")]
