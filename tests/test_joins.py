@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
-from soilscreen.plans.joins import find_hot_keys, is_bounded, skew_split_join
+from soilscreen import jobs
+from soilscreen.operators import series
+from soilscreen.plans import joins
+from soilscreen.plans.joins import enough_tasks, find_hot_keys, is_bounded, skew_split_join
 from tests.conftest import assert_same_rows
 
 
@@ -117,3 +122,22 @@ def test_a_side_counted_as_large_is_not_broadcast_for_its_small_file(spark, tmp_
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin" in plan
     assert "Broadcast" not in plan
+
+
+def test_large_tables_are_dealt_over_more_tasks(spark, monkeypatch):
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    with enough_tasks(spark, 1000):
+        assert spark.conf.get(setting) == usual
+    rows = [(1 + i % 2, "lead", "mg/kg", float(i)) for i in range(60)]
+    results = spark.createDataFrame(rows, "sample_id long, parameter string, units string, concentration_value double")
+    days = [(1, "zone-1", datetime(2024, 1, 1)), (2, "zone-1", datetime(2024, 1, 3))]
+    samples = spark.createDataFrame(days, "sample_id long, location string, collection_date timestamp_ntz")
+    monkeypatch.setattr(jobs, "_tables", lambda *_: (results, samples, None))
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 3)
+    seen = []
+    location_trends = series.location_trends
+    monkeypatch.setattr(series, "location_trends", lambda df: seen.append(spark.conf.get(setting)) or location_trends(df))
+    found = jobs.location_trend_test_job(spark, "")
+    assert seen == ["20"] and spark.conf.get(setting) == usual
+    assert [(r.location, r.days, r.s) for r in found.collect()] == [("zone-1", 2, 1)]
