@@ -56,6 +56,22 @@ def test_median_slope_in_bounded_memory(at_once):
             assert series.trend_score(values, at_once)[0] == s
 
 
+def test_trends_move_values_once_per_day_and_once_per_series(spark):
+    rows = [
+        (" Zone-1", "Lead", "mg/kg", 1, 3.0), ("zone-1", "lead", "mg/kg", 1, 3.0), ("zone-1", "lead", "mg/kg", 1, 9.0),
+        ("zone-1", "lead", "mg/kg", 2, 4.0), ("zone-1", "lead", "mg/kg", 2, 6.0), ("zone-1", "lead", "mg/kg", 3, float("nan")),
+        ("zone-1", "lead", None, 1, -0.0), ("zone-1", "lead", None, 2, 0.0), ("zone-1", "lead", None, 3, None),
+        ("zone-1", "lead", "ppm", 1, 1.0), ("zone-1", "lead", "ppm", 2, float("inf")), ("zone-1", None, "ppm", 1, 1.0),
+        (None, "lead", "ppm", 2, 1.0), ("zone-1", "lead", "ppm", None, 1.0),
+    ]
+    rows = [(place, name, units, day and datetime(2024, 1, day, 5), value) for place, name, units, day, value in rows]
+    schema = "location string, parameter string, units string, collection_date timestamp_ntz, concentration_value double"
+    found = series.location_trends(spark.createDataFrame(rows, schema))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    rows = {r.units: (r.location, r.parameter, r.days, r.s, str(r.slope_per_year)) for r in found.collect()}
+    assert rows == {"mg/kg": ("zone-1", "lead", 2, 1, "730.5"), None: ("zone-1", "lead", 2, 0, "0.0")}
+
+
 def test_episodes_end_on_the_next_measured_day(spark):
     def day(n):
         return datetime(2024, 1, n, 12)
