delivery_exceedance_changes: search the stored results once for failures

Symptom: delivery_exceedance_changes read all results twice to screen them, once as merged and once as they were before.
Evidence: on 5.3 million results it read 32.4 million rows; both screenings first drop the same results that are above no limit, nine of ten.
Fix: the stored results above some limit are found once and kept. Those that an upload replaced are screened as they were, the others together with the merged rows. The merged table, its list of failures and the changes are the same.
Effect: at 1 GB of input CPU 1361 -> 1175 s, shuffle 3.83 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 2.83 GB, longest task 36 -> 33 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 6475 -> 4766 s, shuffle 23.15 -> 22.32 GB, spill 0.00 -> 0.00 GB, read 23.39 -> 17.28 GB, longest task 85 -> 78 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1460 -> 1028 s, shuffle 3.82 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 2.89 GB, longest task 36 -> 27 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -590,8 +590,8 @@ def upsert_results_from_uploads_job(spark: SparkSession, tables_dir: str) -> Dat
 def delivery_exceedance_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge new uploads into a copy of the results, screen again, and report results that start or stop failing.
 
-    Only results touched by the uploads can change, and only those above some limit failed before, so only
-    these are screened as they were.
+    Only stored results above some limit can fail, before or after the merge, so the results are searched for these
+    once.  Those that an upload replaced are screened as they were, the others together with the merged rows.
     """
     results, samples, guidelines = _tables(spark, tables_dir)
     db = _fresh_database(spark, "delivery")
@@ -599,10 +599,14 @@ def delivery_exceedance_changes_job(spark: SparkSession, tables_dir: str) -> Dat
     catalog.save_table(results, table)
     uploads = read_table(spark, tables_dir, "result_uploads")
     updated = upsert_results_from_uploads(spark, table, uploads, f"{db}.upload_quarantine")
-    after = screening.screen(spark.table(table), samples, guidelines).select("result_id", *screening.EXCEEDANCE_COLUMNS)
+    key = ["result_id", "sample_id"]
+    possible = screening.possible_failures(results, guidelines).join(updated.select(*key, F.lit(True).alias("replaced")), key, "left")
+    possible = materialize(possible, "possible_failures")
+    replaced, kept = possible.where("replaced"), possible.where("replaced is null")
+    current = kept.select(*updated.columns).unionByName(updated)
+    after = screening.screen(current, samples, guidelines).select("result_id", *screening.EXCEEDANCE_COLUMNS)
     after = materialize(after, "failures")
     sink_csv(after.select(*screening.EXCEEDANCE_COLUMNS), work_path(spark, "delivery_exceedances"))
-    replaced = screening.possible_failures(results, guidelines).join(updated, ["result_id", "sample_id"], "left_semi")
     return revisions.exceedance_changes(updated, screening.screen(replaced, samples, guidelines), after)
 
 

@@ -84,6 +84,32 @@ def test_delivery_changes_report_only_changed_verdicts(spark, tmp_path):
     assert _rows(found) == [(1, 1, "new", "lead", 11.0), (2, 1, "cleared", "lead", None), (9, 1, "new", "lead", 70.0)]
 
 
+def test_a_delivery_screens_no_stored_result_that_cannot_fail(spark, tmp_path, monkeypatch):
+    lines = ["result_id", "1,1,Lead,11,,Fine,mg/kg", "2,1,Lead,5,,Fine,mg/kg", "3,1,Lead,60,,Fine,mg/kg", "2,2,Lead,60,,Fine,mg/kg"]
+    tables = {
+        "guidelines": _limits(spark, ("Lead", "Fine", "Industrial", "10")),
+        "samples": _samples(spark, (1, "a", None)),
+        "results": _results(spark, (1, 1, "Lead", 5.0), (1, 1, "Lead", 5.0), (2, 1, "Lead", 50.0), (2, 1, "Lead", 5.0), (3, 1, "Lead", 50.0),
+                            (5, 1, "Lead", 5.0), (6, 1, "Lead", 50.0), (6, 1, "Lead", 50.0), (None, 1, "Lead", 70.0), (7, 1, None, 50.0),
+                            (8, 1, "Lead", None)),
+        "result_uploads": spark.createDataFrame([("f", i, line, None) for i, line in enumerate(lines, 1)], RESULT_UPLOADS_SCHEMA),
+    }
+    for name, df in tables.items():
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    screened, written, screen = [], [], screening.screen
+
+    def noted_screen(results, *others):
+        screened.extend(r.result_id for r in results.select("result_id").collect())
+        return screen(results, *others)
+
+    monkeypatch.setattr(screening, "screen", noted_screen)
+    monkeypatch.setattr(jobs, "sink_csv", lambda df, path: written.extend(df.select("sample_id", "concentration_value").collect()))
+    found = jobs.delivery_exceedance_changes_job(spark, str(tmp_path))
+    assert _rows(found) == [(1, 1, "new", "lead", 11.0), (2, 1, "cleared", "lead", 5.0)]
+    assert sorted(tuple(r) for r in written) == [(1, 11.0), (1, 50.0), (1, 50.0), (1, 60.0), (1, 70.0)]
+    assert sorted(screened, key=str) == [1, 2, 2, 2, 3, 3, 6, 6, None]
+
+
 def test_measurement_load_sets_refused_rows_aside(spark, tmp_path):
     samples = _samples(
         spark, (1, "a", None), (2, "b", 1), (3, None, None), (4, "child of 3", 3), (5, "grandchild of 3", 4),
