@@ -67,7 +67,8 @@ def test_trends_move_values_once_per_day_and_once_per_series(spark):
     rows = [(place, name, units, day and datetime(2024, 1, day, 5), value) for place, name, units, day, value in rows]
     schema = "location string, parameter string, units string, collection_date timestamp_ntz, concentration_value double"
     found = series.location_trends(spark.createDataFrame(rows, schema))
-    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and plan.count("ObjectHashAggregate(keys=[day#") == 2
     rows = {r.units: (r.location, r.parameter, r.days, r.s, str(r.slope_per_year)) for r in found.collect()}
     assert rows == {"mg/kg": ("zone-1", "lead", 2, 1, "730.5"), None: ("zone-1", "lead", 2, 0, "0.0")}
 
